@@ -1,0 +1,7 @@
+-- needs: stop_events trip_stops_steps
+SELECT service_month, train_group, route_pct, count(*) AS stop_count,
+    CAST(sum(coalesce(arrival_late_min, departure_late_min)) AS BIGINT) AS late_min,
+    count(*) FILTER (WHERE coalesce(arrival_late_min, departure_late_min) >= 6) AS late_stop_count
+FROM trip_stops
+WHERE is_complete_trip AND last_stop_num - first_stop_num >= 4
+GROUP BY ALL

@@ -1,0 +1,12 @@
+-- needs: stop_events trip_stops_steps
+SELECT service_month, train_group, final_late_min >= 6 AS ends_late,
+    count(*) AS trip_count,
+    CAST(sum(origin_late_min) AS BIGINT) AS origin_late_min,
+    CAST(sum(running_added_min) AS BIGINT) AS running_added_min,
+    CAST(sum(running_recovered_min) AS BIGINT) AS running_recovered_min,
+    CAST(sum(dwell_added_min) AS BIGINT) AS dwell_added_min,
+    CAST(sum(dwell_recovered_min) AS BIGINT) AS dwell_recovered_min,
+    CAST(sum(final_late_min) AS BIGINT) AS final_late_min
+FROM trips
+WHERE final_late_min IS NOT NULL
+GROUP BY ALL

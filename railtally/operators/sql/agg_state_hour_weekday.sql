@@ -1,0 +1,8 @@
+-- needs: stop_events station_map rail_events
+SELECT federal_state, service_month, train_group,
+    CAST(isodow(service_time) AS INTEGER) AS iso_weekday, hour_key AS service_hour,
+    count(*) FILTER (WHERE arrival_planned_time IS NOT NULL AND NOT arrival_is_canceled AND arrival_delay_min IS NOT NULL) AS arrival_count,
+    count(*) FILTER (WHERE arrival_planned_time IS NOT NULL AND NOT arrival_is_canceled AND arrival_delay_min < 6) AS on_time_arrival_count
+FROM rail
+GROUP BY ALL
+HAVING arrival_count > 0

@@ -1,0 +1,12 @@
+-- needs: stop_events trip_stops_steps station_map
+SELECT m.station_name, m.federal_state, s.service_month, s.train_group,
+    count(*) FILTER (WHERE s.running_gain_min IS NOT NULL OR s.dwell_gain_min IS NOT NULL) AS measured_stop_count,
+    CAST(coalesce(sum(CASE WHEN s.running_gain_min > 0 THEN s.running_gain_min END), 0) AS BIGINT) AS running_added_min,
+    CAST(coalesce(sum(CASE WHEN s.running_gain_min < 0 THEN s.running_gain_min END), 0) AS BIGINT) AS running_recovered_min,
+    CAST(coalesce(sum(CASE WHEN s.dwell_gain_min > 0 THEN s.dwell_gain_min END), 0) AS BIGINT) AS dwell_added_min,
+    CAST(coalesce(sum(CASE WHEN s.dwell_gain_min < 0 THEN s.dwell_gain_min END), 0) AS BIGINT) AS dwell_recovered_min,
+    count(*) FILTER (WHERE (s.prev_departure_late_min < 6 AND s.arrival_late_min >= 6)
+                        OR (s.arrival_late_min < 6 AND s.departure_late_min >= 6)) AS delay_start_count
+FROM trip_stops s JOIN station_map m ON s.station_key = m.eva
+GROUP BY ALL
+HAVING measured_stop_count > 0

@@ -1,0 +1,8 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT CAST(row_number() OVER (ORDER BY cancelled_pct DESC, train_group) AS INTEGER) AS rank, *
+FROM (
+    SELECT train_group, CAST(sum(cancelled_arrival_count) AS BIGINT) AS cancelled,
+        CAST(sum(cancelled_arrival_count) + sum(arrival_count) AS BIGINT) AS planned,
+        100.0 * sum(cancelled_arrival_count) / (sum(cancelled_arrival_count) + sum(arrival_count)) AS cancelled_pct
+    FROM mart_state GROUP BY train_group HAVING planned > 0
+)

@@ -1,0 +1,2 @@
+-- needs: stop_events
+SELECT stop_record_id, is_grouped_by_line, is_junk, is_rail_service FROM cls

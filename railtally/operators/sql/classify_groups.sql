@@ -1,0 +1,4 @@
+-- needs: stop_events
+SELECT stop_record_id, train_type, staged_line_number AS line_number, code_train_group,
+    is_mapped_type, line_train_group, train_group
+FROM cls

@@ -1,0 +1,6 @@
+-- needs: stop_events station_map rail_events
+SELECT stop_event_id, arrival_delay_min,
+    CASE WHEN arrival_delay_min < 6 THEN 'on_time' WHEN arrival_delay_min <= 15 THEN '6_15'
+         WHEN arrival_delay_min <= 30 THEN '16_30' WHEN arrival_delay_min <= 60 THEN '31_60' ELSE 'over_60' END AS delay_band
+FROM rail
+WHERE arrival_planned_time IS NOT NULL AND NOT arrival_is_canceled AND arrival_delay_min IS NOT NULL

@@ -1,0 +1,13 @@
+-- needs: stop_events trip_stops_steps mart_sources
+SELECT train_group,
+    CAST(list_position(['ICE', 'IC/EC', 'RE', 'RB', 'S'], train_group) AS INTEGER) AS sort_order,
+    100.0 * o / (o + r + d) AS origin_pct, 100.0 * r / (o + r + d) AS running_pct, 100.0 * d / (o + r + d) AS dwell_pct,
+    100.0 * late_trips / all_trips AS late_trip_pct, f / late_trips AS avg_final_late_min, CAST(late_trips AS BIGINT) AS late_trips
+FROM (
+    SELECT train_group,
+        sum(trip_count) FILTER (WHERE ends_late) AS late_trips, sum(trip_count) AS all_trips,
+        sum(origin_late_min) FILTER (WHERE ends_late) AS o, sum(running_added_min) FILTER (WHERE ends_late) AS r,
+        sum(dwell_added_min) FILTER (WHERE ends_late) AS d, sum(final_late_min) FILTER (WHERE ends_late) AS f
+    FROM mart_sources WHERE train_group IN ('ICE', 'IC/EC', 'RE', 'RB', 'S')
+    GROUP BY train_group HAVING bool_or(ends_late)
+)

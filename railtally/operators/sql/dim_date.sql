@@ -1,0 +1,4 @@
+-- needs: stop_events
+SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+    dayname(d) AS weekday_name, isodow(d) >= 6 AS is_weekend
+FROM (SELECT unnest(generate_series(min(date_key), max(date_key), INTERVAL 1 DAY)) AS d FROM fact)

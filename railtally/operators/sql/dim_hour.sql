@@ -1,0 +1 @@
+SELECT CAST(h AS INTEGER) AS hour_key, h IN (6, 7, 8, 16, 17, 18) AS peak_flag FROM range(24) t(h)

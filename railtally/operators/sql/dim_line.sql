@@ -1,0 +1,4 @@
+-- needs: stop_events
+SELECT DISTINCT train_group || '|' || coalesce(line_number, '(unknown)') AS line_key,
+    line_number AS line_name, train_group AS train_type_key
+FROM cls

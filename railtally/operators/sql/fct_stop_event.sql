@@ -1,0 +1,2 @@
+-- needs: stop_events
+SELECT * FROM fact

@@ -1,0 +1,8 @@
+-- Shared step: the delay-sources mart (DuckDB dialect).
+mart_sources AS (
+    SELECT service_month, train_group, final_late_min >= 6 AS ends_late, count(*) AS trip_count,
+        sum(origin_late_min) AS origin_late_min, sum(running_added_min) AS running_added_min,
+        sum(running_recovered_min) AS running_recovered_min, sum(dwell_added_min) AS dwell_added_min,
+        sum(dwell_recovered_min) AS dwell_recovered_min, sum(final_late_min) AS final_late_min
+    FROM trips WHERE final_late_min IS NOT NULL GROUP BY ALL
+)

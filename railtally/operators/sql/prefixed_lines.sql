@@ -1,0 +1,2 @@
+-- needs: stop_events
+SELECT stop_record_id, train_group, line_number FROM cls

@@ -1,0 +1,6 @@
+-- Shared step: rail events joined to the station map (DuckDB dialect).
+rail AS (
+    SELECT f.*, m.station_name, m.federal_state
+    FROM fact f JOIN station_map m ON f.station_key = m.eva
+    WHERE NOT f.is_junk AND f.is_rail_service AND f.service_month IS NOT NULL
+)

@@ -1,0 +1,5 @@
+-- needs: stop_events trip_stops_steps mart_sources
+SELECT train_group, CAST(sum(running_added_min) + sum(dwell_added_min) AS BIGINT) AS added_min,
+    CAST(-(sum(running_recovered_min) + sum(dwell_recovered_min)) AS BIGINT) AS recovered_min,
+    100.0 * -(sum(running_recovered_min) + sum(dwell_recovered_min)) / nullif(sum(running_added_min) + sum(dwell_added_min), 0) AS recovery_pct
+FROM mart_sources GROUP BY train_group

@@ -1,0 +1,2 @@
+-- needs: stop_events trip_stops_steps
+SELECT stop_event_id, service_month, ride_id, starts_new_trip, trip_seq FROM trip_stops

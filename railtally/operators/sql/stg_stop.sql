@@ -1,0 +1,6 @@
+-- needs: stop_events
+SELECT stop_record_id, source_eva, eva, station_name, train_number, train_type, line_number,
+    delay_in_min, arrival_planned_time, arrival_change_time, departure_planned_time, departure_change_time,
+    arrival_is_canceled, departure_is_canceled, is_replacement_train, train_line_ride_id,
+    train_line_station_num, service_time, source_month
+FROM stg

@@ -1,0 +1,6 @@
+-- needs: stop_events
+SELECT service_month,
+    CASE WHEN isodow(service_time) <= 5 AND hour(service_time) IN (6, 7, 8, 16, 17, 18) THEN 'Weekday peak' ELSE 'Off-peak' END AS time_slot,
+    count(*) AS stop_count
+FROM fact WHERE NOT is_junk AND is_rail_service AND service_time IS NOT NULL
+GROUP BY ALL

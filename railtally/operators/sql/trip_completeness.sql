@@ -1,0 +1,8 @@
+-- needs: stop_events trip_stops_steps
+SELECT service_month, ride_id, trip_seq, count(*) AS trip_stop_count,
+    min(first_stop_num) AS first_stop_num, min(last_stop_num) AS last_stop_num,
+    bool_and(starts_at_origin) AS starts_at_origin, bool_and(ends_at_terminus) AS ends_at_terminus,
+    min(no_arrival_stops) AS no_arrival_stops, min(no_departure_stops) AS no_departure_stops,
+    bool_and(fully_observed) AS fully_observed, bool_and(is_complete_trip) AS is_complete_trip
+FROM trip_stops
+GROUP BY ALL

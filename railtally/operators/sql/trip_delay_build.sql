@@ -1,0 +1,2 @@
+-- needs: stop_events trip_stops_steps
+SELECT *, final_late_min >= 6 AS ends_late FROM trips

@@ -1,0 +1,5 @@
+-- needs: stop_events trip_stops_steps
+SELECT stop_event_id, station_key, train_group, service_month, ride_id, trip_seq, stop_num,
+    first_stop_num, last_stop_num, arrival_late_min, departure_late_min, prev_departure_late_min,
+    running_gain_min, dwell_gain_min, is_complete_trip, route_pct
+FROM trip_stops

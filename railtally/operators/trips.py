@@ -38,7 +38,8 @@ def trip_candidates(fact: DataFrame) -> DataFrame:
                        & F.col("train_line_station_num").isNotNull()
                        & p.isNotNull())
             .select(
-                "stop_event_id", "station_key", "train_group", "service_month",
+                "stop_event_id", "station_key", "train_group", "raw_train_type",
+                "service_month",
                 F.col("train_line_ride_id").alias("ride_id"),
                 F.col("train_line_station_num").alias("stop_num"),
                 p.alias("p"),
