@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.operators import analyses, marts, profile, quality, reports, staging, trips
+from railtally.plans import build
 from railtally.plans.model import TimetableModel
+from railtally.session import run_folder
 from railtally.sources import months, stations
+from railtally.streaming import feed
 
 
 def _model(spark: SparkSession, data_dir: str) -> TimetableModel:
@@ -215,8 +218,12 @@ def delay_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_delay_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per complete trip: origin, running and dwell parts of the final lateness."""
-    return _model(spark, data_dir).trips
+    """Per complete trip: origin, running and dwell parts of the final lateness.
+
+    Writes the trip stops once under a new folder of the work folder, then the trips and the
+    three trip marts from them; returns the trips.
+    """
+    return build.build_trip_marts(_model(spark, data_dir), run_folder(spark, "trip-build"))
 
 
 def agg_delay_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,3 +520,16 @@ def trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_without_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.rate_without_month(_model(spark, data_dir).state_month_type)
+
+
+# Builds that write tables -----------------------------------------------------------------------
+
+def monthly_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full build into a new folder under the session's work folder; returns the run status."""
+    return build.monthly_build(spark, data_dir, run_folder(spark, "monthly-build"))
+
+
+def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast versus settled on-time shares per hub and for all hubs."""
+    snapshots = _model(spark, data_dir).feed_snapshots
+    return feed.forecast_bias(snapshots, feed.settled_delays(snapshots))
