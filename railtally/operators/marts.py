@@ -130,9 +130,11 @@ def state_hour_weekday(events: DataFrame) -> DataFrame:
 
 
 def fact_window(fact: DataFrame) -> Column:
-    """Scalar subquery: struct(first_day, last_day) of the fact's service months."""
-    return fact.agg(F.struct(F.min("service_month").alias("first_day"),
-                             F.last_day(F.max("service_month")).alias("last_day"))).scalar()
+    """struct(first_day, last_day) of the fact's service months, as literals (two dates from
+    one small aggregate)."""
+    lo, hi = fact.agg(F.min("service_month"), F.last_day(F.max("service_month"))).first()
+    return F.struct(F.lit(lo).cast("date").alias("first_day"),
+                    F.lit(hi).cast("date").alias("last_day"))
 
 
 def area_weekly(events: DataFrame, fact: DataFrame, area: str = config.DEFAULT_AREA) -> DataFrame:

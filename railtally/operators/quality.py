@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railtally import config
 from railtally.functions import round_half_up
+from railtally.operators.marts import fact_window
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,7 @@ def unmapped_types(fact: DataFrame, over: int = config.UNMAPPED_WARN_STOPS) -> D
 
 def weeks_outside(weekly: DataFrame, fact: DataFrame) -> DataFrame:
     """Weeks of the area mart not lying wholly inside the fact's months."""
-    w = fact.agg(F.struct(F.min("service_month").alias("first_day"),
-                          F.last_day(F.max("service_month")).alias("last_day"))).scalar()
+    w = fact_window(fact)
     weeks = weekly.select("service_week").distinct()
     return weeks.where((F.col("service_week") < w.getField("first_day"))
                        | (F.date_add("service_week", 6) > w.getField("last_day")))

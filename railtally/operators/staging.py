@@ -115,9 +115,14 @@ def line_key(train_group: Column, line_number: Column) -> Column:
 
 
 def source_window(classified: DataFrame) -> Column:
-    """Scalar subquery: struct(lo, hi) of the smallest and largest source month of all rows."""
-    return classified.agg(F.struct(F.min("source_month").alias("lo"),
-                                   F.max("source_month").alias("hi"))).scalar()
+    """struct(lo, hi): the smallest and largest source month of all rows, as literals.
+
+    The bounds are two dates, computed by one small aggregate that reads only the file-name
+    column; passing them as literals keeps the fact's plan free of subqueries, so later
+    shuffles over the fact can be reused within one plan.
+    """
+    lo, hi = classified.agg(F.min("source_month"), F.max("source_month")).first()
+    return F.struct(F.lit(lo).cast("date").alias("lo"), F.lit(hi).cast("date").alias("hi"))
 
 
 FACT_COLUMNS = [
@@ -136,7 +141,7 @@ def stop_events(classified: DataFrame, window: Column | None = None,
     (or without service time), with keys and minute-boundary delays.
 
     `window` is a struct(lo, hi) of first days of months; by default it is taken over all rows
-    of `classified` as a scalar subquery, which Spark evaluates once before the main scan.
+    of `classified` (see source_window).
     """
     w = window if window is not None else source_window(classified)
     month = month_start("service_time")

@@ -7,19 +7,44 @@ lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.operators import analyses, marts, profile, quality, reports, staging, trips
 from railtally.plans import build
+from railtally.plans import views as views_mod
 from railtally.plans.model import TimetableModel
 from railtally.session import run_folder
 from railtally.sources import months, stations
 from railtally.streaming import feed
 
 
+_MODELS: dict[tuple, TimetableModel] = {}
+_INPUTS = ("stop_history", "station_pages", "state_overrides", "train_type_map",
+           "feed_snapshots", "call_log")
+
+
+def _input_stamp(data_dir: str) -> tuple | None:
+    """Modification times of the local input files; None when they are not local files."""
+    try:
+        return tuple(os.stat(f"{data_dir.rstrip('/')}/{t}.parquet").st_mtime_ns for t in _INPUTS)
+    except OSError:
+        return None
+
+
 def _model(spark: SparkSession, data_dir: str) -> TimetableModel:
-    return TimetableModel(spark, data_dir)
+    """The model of `data_dir`, shared by the jobs of one session while its files are unchanged,
+    so checked dimensions and the source window are computed once for many reports."""
+    stamp = _input_stamp(data_dir)
+    if stamp is None:
+        return TimetableModel(spark, data_dir)
+    key = (id(spark), spark.sparkContext.applicationId, data_dir, stamp)
+    if key not in _MODELS:
+        _MODELS.clear()
+        _MODELS[key] = TimetableModel(spark, data_dir)
+    return _MODELS[key]
 
 
 # Station directory ------------------------------------------------------------------------------
@@ -428,8 +453,9 @@ def dq_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome and failing-row count of every check."""
-    return quality.dq_report(quality.standard_checks(_model(spark, data_dir)))
+    """Outcome and failing-row count of every check, run against a fact written once."""
+    m = build.written_fact_model(_model(spark, data_dir), run_folder(spark, "dq-report"))
+    return quality.dq_report(quality.standard_checks(m))
 
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,3 +559,17 @@ def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast versus settled on-time shares per hub and for all hubs."""
     snapshots = _model(spark, data_dir).feed_snapshots
     return feed.forecast_bias(snapshots, feed.settled_delays(snapshots))
+
+
+# Semantic views and named questions -------------------------------------------------------------
+
+def semantic_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the six question views as temporary views; returns their catalog."""
+    views = views_mod.semantic_views(_model(spark, data_dir))
+    views_mod.register_views(views)
+    return views_mod.view_catalog(spark, views)
+
+
+def named_question_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference answers of the named questions over the semantic views."""
+    return views_mod.question_corpus(spark, views_mod.semantic_views(_model(spark, data_dir)))
