@@ -92,7 +92,7 @@ def round_half_up(x: ColumnOrName, digits: int) -> Column:
     """Round a double half away from zero after scaling, as the published marts do.
 
     Scaling first (x * 10^d, round, divide) keeps binary neighbours of a half (0.285 is stored as
-    0.28499...) on the side the stored value lies, so results equal the reference engine's.
+    0.28499...) on the side the stored value lies, so results equal scaled rounding in SQL engines such as DuckDB.
     """
     scale = float(10 ** digits)
     return F.round(_col(x).cast("double") * F.lit(scale), 0) / F.lit(scale)

@@ -571,5 +571,5 @@ def semantic_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_question_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reference answers of the named questions over the semantic views."""
+    """Expected answers of the named questions over the semantic views."""
     return views_mod.question_corpus(spark, views_mod.semantic_views(_model(spark, data_dir)))

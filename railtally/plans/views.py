@@ -2,7 +2,7 @@
 
 The views rename mart columns to plain words and hold counts and minute totals only, so any
 ratio asked of them is summed first and divided afterwards. The corpus answers a fixed set of
-plain-language questions with Spark SQL over the views; its answers serve as reference values
+plain-language questions with Spark SQL over the views; its answers serve as expected values
 for whoever queries the views.
 """
 
