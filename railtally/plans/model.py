@@ -2,7 +2,8 @@
 
 `TimetableModel` only wires operators together. Each property builds a lazy DataFrame once per
 model object; Spark plans and runs it when an action is called, with column pruning and filter
-pushdown reaching the Parquet scans.
+pushdown reaching the Parquet scans. Two things run when first used: the size checks of the
+broadcast dimensions, and the trip stops, which are written once and shared by the trip marts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railtally import config
 from railtally.functions import checked_broadcast
 from railtally.operators import dims, marts, staging, trips
+from railtally.session import run_folder
 from railtally.sources import stations, tables
 
 
@@ -136,7 +138,11 @@ class TimetableModel:
 
     @cached_property
     def trip_stops(self) -> DataFrame:
-        return trips.trip_stops(self.fact)
+        """Trip stops, written once to a new folder under the work folder and read back, so the
+        trip marts and reports of this model share one trip rebuild and a short lineage."""
+        folder = run_folder(self.spark, "trip-stops")
+        trips.trip_stops(self.fact).write.mode("overwrite").parquet(folder)
+        return self.spark.read.parquet(folder)
 
     @cached_property
     def trips(self) -> DataFrame:
