@@ -105,17 +105,50 @@ CALL_LOG_SCHEMA = T.StructType([
 ])
 
 
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+TIMESTAMP_COLUMNS = [n for n, t in STOP_COLUMNS if isinstance(t, T.TimestampNTZType)]
+
+
+def _file_columns(spark: SparkSession, path: str) -> dict[str, T.DataType]:
+    """Column types as stored. Files with nanosecond timestamps (which Spark cannot read as
+    timestamps) are opened with those columns read as 64-bit integers instead."""
+    try:
+        schema = spark.read.parquet(path).schema
+    except Exception as error:
+        if "NANOS" not in str(error).upper():
+            raise
+        spark.conf.set(NANOS_AS_LONG, "true")
+        schema = spark.read.parquet(path).schema
+    return {f.name: f.dataType for f in schema.fields}
+
+
+def _nanos_to_timestamp(column: str):
+    # Whole microseconds since the epoch added to a zoneless epoch: no session time zone involved.
+    micros = F.expr(f"`{column}` div 1000")
+    return F.timestamp_add("MICROSECOND", micros,
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def read_stop_history(spark: SparkSession, path: str) -> DataFrame:
     """Monthly stop files with a fixed schema and the name of each row's file as `source_file`.
 
     Tables that already carry a `source_file` column keep it; plain monthly files get the file
-    name from the scan's hidden `_metadata` column, so one reader serves both layouts.
+    name from the scan's hidden `_metadata` column, so one reader serves both layouts. Timestamps
+    stored as nanoseconds are converted to zoneless microsecond timestamps.
     """
-    names = set(spark.read.parquet(path).columns)
-    if "source_file" in names:
-        return spark.read.schema(STOP_SCHEMA_WITH_FILE).parquet(path)
-    df = spark.read.schema(STOP_SCHEMA).parquet(path)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    stored = _file_columns(spark, path)
+    nanos = [c for c in TIMESTAMP_COLUMNS if isinstance(stored.get(c), T.LongType)]
+    fields = [T.StructField(n, T.LongType() if n in nanos else t) for n, t in STOP_COLUMNS]
+    with_file = "source_file" in stored
+    if with_file:
+        fields.append(T.StructField("source_file", T.StringType()))
+    df = spark.read.schema(T.StructType(fields)).parquet(path)
+    if not with_file:
+        df = df.withColumn("source_file", F.col("_metadata.file_name"))
+    if nanos:
+        df = df.select(*[_nanos_to_timestamp(c).alias(c) if c in nanos else F.col(c)
+                         for c in df.columns])
+    return df
 
 
 def read_station_pages(spark: SparkSession, path: str) -> DataFrame:
