@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from railtally import config
 from railtally.functions import hour_start, lateness, round_half_up
+from railtally.operators import sessions
 
 TRIP_KEYS = ["service_month", "ride_id", "trip_seq"]
 
@@ -49,53 +50,16 @@ def trip_candidates(fact: DataFrame) -> DataFrame:
             ))
 
 
-def _breaks(prev_p, prev_stop, p, stop):
-    return F.when((stop <= prev_stop) | (p > prev_p + _gap()), 1).otherwise(0)
+def _trip_break(prev, cur):
+    return (cur("stop_num") <= prev("stop_num")) | (cur("p") > prev("p") + _gap())
 
 
 def sessionize(rows: DataFrame) -> DataFrame:
-    """Add starts_new_trip and trip_seq (0 for a ride's first trip in a month)."""
-    bucket_keys = ["service_month", "ride_id", "bucket"]
-    b = rows.withColumn("bucket", hour_start("p"))
-    w = Window.partitionBy(*bucket_keys).orderBy("p", "stop_num", "stop_event_id")
-    prev_p = F.lag("p").over(w)
-    prev_stop = F.lag("stop_num").over(w)
-    inner = b.select(
-        "*",
-        F.when(prev_p.isNotNull(), _breaks(prev_p, prev_stop, F.col("p"), F.col("stop_num")))
-        .alias("inner_break"),
-    ).withColumn(
-        "inner_seq",
-        F.sum(F.coalesce("inner_break", F.lit(0)))
-        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-
-    order = F.struct("p", "stop_num", "stop_event_id")
-    per_bucket = inner.groupBy(*bucket_keys).agg(
-        F.min(order).alias("first"),
-        F.max(order).alias("last"),
-        F.sum(F.coalesce("inner_break", F.lit(0))).alias("inner_breaks"),
-    )
-    wb = Window.partitionBy("service_month", "ride_id").orderBy("bucket")
-    prev_last = F.lag("last").over(wb)
-    stitched = per_bucket.select(
-        *bucket_keys, "inner_breaks",
-        F.when(prev_last.isNull(), 0).otherwise(
-            _breaks(prev_last.getField("p"), prev_last.getField("stop_num"),
-                    F.col("first.p"), F.col("first.stop_num"))).alias("first_break"),
-    ).withColumn(
-        "offset",
-        F.coalesce(F.sum(F.col("first_break") + F.col("inner_breaks"))
-                   .over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(*bucket_keys, "first_break", "offset")
-
-    return (inner.join(stitched, bucket_keys)
-            .select(
-                *rows.columns,
-                F.coalesce("inner_break", "first_break").cast("int").alias("starts_new_trip"),
-                (F.col("offset") + F.col("first_break") + F.col("inner_seq"))
-                .cast("bigint").alias("trip_seq"),
-            ))
+    """Add starts_new_trip and trip_seq (0 for a ride's first trip in a month), stitched from
+    hour buckets so a busy ride is spread over many tasks."""
+    return sessions.sessionize(rows, ["service_month", "ride_id"], hour_start("p"),
+                               ["p", "stop_num", "stop_event_id"], _trip_break,
+                               seq_name="trip_seq", start_name="starts_new_trip")
 
 
 def trip_stops(fact: DataFrame) -> DataFrame:
