@@ -120,7 +120,7 @@ def monthly_kpis(mart: DataFrame, state: str | None = None,
     return rows.groupBy(month_label("service_month").alias("month")).agg(*_kpis())
 
 
-def _added(df: DataFrame) -> Column:
+def _added() -> Column:
     return F.try_divide((F.sum("running_added_min") + F.sum("dwell_added_min")).cast("double"),
                         F.sum("measured_stop_count").cast("double"))
 
@@ -130,7 +130,7 @@ def delay_added_per_stop(gains: DataFrame, state: str | None = None,
                          groups: Iterable[str] | None = None) -> DataFrame:
     """Minutes added per measured stop; recovered minutes do not offset added ones."""
     rows = select_rows(gains, state=state, months=months, groups=groups)
-    return rows.agg(_added(rows).alias("added_per_stop"))
+    return rows.agg(_added().alias("added_per_stop"))
 
 
 def monthly_by_type(mart: DataFrame, state: str | None = None) -> DataFrame:
@@ -496,3 +496,42 @@ def delay_added_by_month(gains: DataFrame, area: str = config.DEFAULT_AREA) -> D
     return gains.groupBy(month_label("service_month").alias("month")).agg(
         per_stop(in_area).alias("area_added_per_stop"),
         per_stop(F.lit(True)).alias("national_added_per_stop"))
+
+
+def state_map_values(states: DataFrame, summary: DataFrame) -> DataFrame:
+    """Every state of the station map with its summary values; states without data keep nulls
+    (a map shows them as empty areas)."""
+    names = states.select("federal_state").where(F.col("federal_state").isNotNull()).distinct()
+    return names.join(summary, "federal_state", "left")
+
+
+def capped(df: DataFrame, n: int = 200, order: list | None = None) -> DataFrame:
+    """At most `n` rows of `df` (in `order` when given) with a `truncated` flag telling whether
+    more rows exist: n + 1 rows are fetched, the last one only to set the flag."""
+    ordered = df.orderBy(*order) if order else df
+    head = ordered.limit(n + 1).withColumn("_pos", F.monotonically_increasing_id())
+    flagged = head.withColumn("truncated", F.count(F.lit(1)).over(Window.partitionBy()) > n)
+    return (flagged.withColumn("_rank", F.row_number().over(Window.orderBy("_pos")))
+            .where(F.col("_rank") <= n).drop("_pos", "_rank"))
+
+
+def concentration(gains: DataFrame, min_measured: int = config.MIN_STATION_MEASURED,
+                  fraction: float = config.TOP_STATION_FRACTION) -> DataFrame:
+    """The top fraction of stations by added minutes: their share of added minutes beside their
+    share of measured stops."""
+    kept = _station_gains(gains).where(F.col("measured_stop_count") >= min_measured)
+    ranked = kept.select(
+        "added_min", "measured_stop_count",
+        F.row_number().over(Window.orderBy(F.col("added_min").desc())).alias("pos"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
+    top = F.col("pos") <= F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(fraction), 0))
+    one = ranked.agg(F.count(F.lit(1)).alias("stations"),
+                     F.sum(F.when(top, F.col("added_min"))).alias("_top_min"),
+                     F.sum("added_min").alias("_all_min"),
+                     F.sum(F.when(top, F.col("measured_stop_count"))).alias("_top_stops"),
+                     F.sum("measured_stop_count").alias("_all_stops"))
+    return one.select(
+        "stations",
+        F.when(F.col("_all_min") != 0, pct("_top_min", "_all_min")).alias("minutes_share_pct"),
+        F.when(F.col("_all_stops") != 0, pct("_top_stops", "_all_stops"))
+        .alias("stops_share_pct"))

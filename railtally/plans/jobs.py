@@ -370,6 +370,17 @@ def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.state_ranking(reports.state_summary(_model(spark, data_dir).state_month_type))
 
 
+def state_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mapped state with its summary values, states without data kept."""
+    m = _model(spark, data_dir)
+    return reports.state_map_values(m.station_map, reports.state_summary(m.state_month_type))
+
+
+def concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of added minutes and of measured stops held by the top 5 % of stations."""
+    return reports.concentration(_model(spark, data_dir).station_delay_gain)
+
+
 def cancellations_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled share per group in the default area beside the national share."""
     return reports.cancellations_vs_national(_model(spark, data_dir).state_month_type)

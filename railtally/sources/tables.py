@@ -168,6 +168,17 @@ def read_station_pages_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+STATION_MAP_COLUMNS = ("eva", "station_name", "federal_state", "longitude", "latitude",
+                       "category", "mapping_source")
+
+
+def read_station_map_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A station map exported as CSV, every column read as text (codes keep leading zeros);
+    the station dimension types coordinates and category with try_cast."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in STATION_MAP_COLUMNS])
+    return spark.read.schema(schema).option("header", "true").csv(path)
+
+
 def read_state_overrides(spark: SparkSession, path: str) -> DataFrame:
     """Curated station overrides; Parquet, or CSV read with every column as text."""
     if path.endswith(".csv"):

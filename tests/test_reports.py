@@ -123,3 +123,29 @@ def test_hour_weekday_grid_has_all_cells(spark):
     assert [(r.iso_weekday, r.service_hour, r.punctuality_pct) for r in shown] == [(1, 8, 50.0)]
     kinds = {r.kind: (r.iso_weekday, r.service_hour) for r in reports.best_worst_slot(grid).collect()}
     assert kinds == {"best": (1, 8), "worst": (1, 8)}
+
+
+def test_state_map_values_keep_states_without_data(spark):
+    states = spark.createDataFrame([("1", "Nord"), ("2", "Sued"), ("3", "Nord"), ("4", None)],
+                                   "eva string, federal_state string")
+    summary = spark.createDataFrame([("Nord", 80.0)], "federal_state string, punctuality_pct double")
+    got = sorted(tuple(r) for r in reports.state_map_values(states, summary).collect())
+    assert got == [("Nord", 80.0), ("Sued", None)]
+
+
+def test_capped_rows_flag_truncation(spark):
+    df = spark.range(5).withColumnRenamed("id", "v")
+    rows = reports.capped(df, 3, order=["v"]).collect()
+    assert [r.v for r in rows] == [0, 1, 2] and all(r.truncated for r in rows)
+    assert not any(r.truncated for r in reports.capped(df, 5, order=["v"]).collect())
+
+
+def test_concentration_reports_minutes_and_stops(spark):
+    values = [50, 20, 10, 10, 10] + [0] * 35
+    gains = spark.createDataFrame(
+        [(f"st{i}", "X", 100 + (100 if i < 2 else 0), v, 0, 0) for i, v in enumerate(values)],
+        "station_name string, federal_state string, measured_stop_count long, "
+        "running_added_min long, dwell_added_min long, delay_start_count long")
+    (r,) = reports.concentration(gains).collect()
+    assert r.stations == 40 and r.minutes_share_pct == 70
+    assert abs(r.stops_share_pct - 100 * 400 / 4200) < 1e-9

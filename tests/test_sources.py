@@ -60,3 +60,16 @@ def test_month_helpers(spark):
     (s,) = months.source_staleness(stops, today=dt.date(2026, 5, 10)).collect()
     assert s.newest_month == "2026-03" and s.month_end == dt.date(2026, 3, 31) and s.is_stale is False
     assert months.source_staleness(stops, today=dt.date(2026, 5, 11)).first().is_stale is True
+
+
+def test_station_map_csv_keeps_codes_as_text(spark):
+    folder = tempfile.mkdtemp(prefix="stations-")
+    with open(os.path.join(folder, "stations.csv"), "w") as f:
+        f.write("eva,station_name,federal_state,longitude,latitude,category,mapping_source\n"
+                "08000001,Alpha,Nord,9.9,53.5,2,StaDa\n8000002,Beta,Sued,,,x,manual: test\n")
+    from railtally.operators.dims import dim_station
+    df = dim_station(tables.read_station_map_csv(spark, folder))
+    got = {r.station_key: r for r in df.collect()}
+    assert set(got) == {"08000001", "8000002"}
+    assert got["08000001"].longitude == 9.9 and got["08000001"].category == 2
+    assert got["8000002"].latitude is None and got["8000002"].category is None
