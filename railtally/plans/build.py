@@ -87,7 +87,11 @@ def written_fact_model(base: TimetableModel, out: str) -> TimetableModel:
     fact = (spark.read.parquet(f"{out}/fct_stop_event")
             .withColumn("service_month", F.col("service_month").cast("date"))
             .select(*staging.FACT_COLUMNS))
-    return _WrittenModel(base, fact, base.station_map)
+    written = _WrittenModel(base, fact, base.station_map)
+    if "trip_stops" in base.__dict__:
+        # Trip stops the base model already wrote come from the same inputs: reuse them.
+        written.__dict__["trip_stops"] = base.trip_stops
+    return written
 
 
 def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = True) -> DataFrame:
