@@ -71,8 +71,10 @@ def override_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_map_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station code map (directory plus accepted overrides), one row per code."""
-    return _model(spark, data_dir).station_map
+    """Build the station code map into a new folder of the work folder: page check, quarantine
+    of repeated codes and codes without state, rejected overrides with reasons, a report with
+    the count of stations without codes, and the map itself, which is returned."""
+    return build.build_station_map(_model(spark, data_dir), run_folder(spark, "station-map"))
 
 
 def eva_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +137,10 @@ def delay_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_stop_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop-event fact."""
-    return _model(spark, data_dir).fact.select(*staging.FACT_COLUMNS)
+    """The stop-event fact, written partitioned by service_month into a new folder of the work
+    folder and returned as written."""
+    return build.written_fact_model(_model(spark, data_dir),
+                                    run_folder(spark, "stop-event-fact")).fact
 
 
 # Dimensions -----------------------------------------------------------------------------------

@@ -57,3 +57,11 @@ def test_source_month_label_needs_the_monthly_name(spark):
     got = [r[0] for r in df.select(source_month_label("f")).collect()]
     assert got == ["2026-05", "2026-12", None, None]
     assert df.where(F.lit(True)).count() == 4
+
+
+def test_cluster_conf_sizes_partitions_by_input():
+    from railtally.session import cluster_conf
+
+    conf = cluster_conf(total_cores=4000, input_bytes=100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_conf(8, 10 * 1024 ** 2)["spark.sql.shuffle.partitions"] == "16"
