@@ -120,13 +120,11 @@ def time_slot(ts: ColumnOrName) -> Column:
 def checked_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a dimension for broadcast only after checking it holds at most `max_rows` rows.
 
-    The dimension is kept in executor memory by the same job that counts it, so the check and
-    the later broadcast share one computation. Larger inputs are released and returned
+    The check reads at most max_rows + 1 rows; for a cached dimension it also fills the cache,
+    so the check and the later broadcast share one computation. Larger inputs are returned
     unmarked: joins with them fall back to a shuffle join (which adaptive execution may still
     turn into a broadcast at run time).
     """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
     return df

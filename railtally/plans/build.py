@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions import checked_broadcast, month_label
+from railtally.functions import month_label
 from railtally.operators import quality, staging, trips
 from railtally.plans.model import TimetableModel
 from railtally.sources import stations
@@ -76,7 +76,7 @@ class _WrittenModel(TimetableModel):
         self.__dict__["stop_history"] = base.stop_history
         self.__dict__["train_type_map"] = base.train_type_map
         self.__dict__["fact"] = fact
-        self.__dict__["station_map"] = checked_broadcast(station_map)
+        self.__dict__["station_map"] = self._dimension(station_map)
 
 
 def written_fact_model(base: TimetableModel, out: str) -> TimetableModel:

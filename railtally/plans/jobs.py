@@ -42,6 +42,8 @@ def _model(spark: SparkSession, data_dir: str) -> TimetableModel:
         return TimetableModel(spark, data_dir)
     key = (id(spark), spark.sparkContext.applicationId, data_dir, stamp)
     if key not in _MODELS:
+        for old in _MODELS.values():
+            old.release()
         _MODELS.clear()
         _MODELS[key] = TimetableModel(spark, data_dir)
     return _MODELS[key]

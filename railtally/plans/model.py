@@ -31,10 +31,23 @@ class TimetableModel:
         self.data_dir = data_dir.rstrip("/")
         self.area = area
         self._stop_path = stop_history
+        self._cached: list[DataFrame] = []
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def _dimension(self, df: DataFrame) -> DataFrame:
+        """A small dimension kept in executor memory and broadcast after a size check."""
+        cached = df.cache()
+        self._cached.append(cached)
+        return checked_broadcast(cached)
+
+    def release(self) -> None:
+        """Drop the dimensions this model keeps in executor memory."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+
     # Inputs ----------------------------------------------------------------------------------
 
     @cached_property
@@ -51,7 +64,7 @@ class TimetableModel:
 
     @cached_property
     def train_type_map(self) -> DataFrame:
-        return checked_broadcast(tables.read_train_type_map(self.spark, self.path("train_type_map")))
+        return self._dimension(tables.read_train_type_map(self.spark, self.path("train_type_map")))
 
     @cached_property
     def feed_snapshots(self) -> DataFrame:
@@ -66,7 +79,7 @@ class TimetableModel:
     @cached_property
     def station_map(self) -> DataFrame:
         """Station code map, marked for broadcast after a size check."""
-        return checked_broadcast(stations.station_map(self.station_pages, self.state_overrides))
+        return self._dimension(stations.station_map(self.station_pages, self.state_overrides))
 
     # Staging and fact -------------------------------------------------------------------------
 
