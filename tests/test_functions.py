@@ -65,3 +65,24 @@ def test_cluster_conf_sizes_partitions_by_input():
     conf = cluster_conf(total_cores=4000, input_bytes=100 * 1024 ** 4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert cluster_conf(8, 10 * 1024 ** 2)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    rows = [(dt.datetime(2026, 3, 29, 1, 59, 59), dt.datetime(2026, 3, 29, 3, 0, 1)),
+            (dt.datetime(2026, 10, 25, 2, 30), dt.datetime(2026, 10, 25, 2, 59))]
+    df = spark.createDataFrame(rows, "p timestamp_ntz, a timestamp_ntz")
+
+    def compute():
+        return df.select(minute_diff("p", "a").alias("d"), hour_start("a").alias("h"),
+                         iso_weekday("a").alias("w"), time_slot("a").alias("s")).collect()
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        berlin = compute()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        pacific = compute()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert berlin == pacific == compute()
+    assert berlin[0].d == 62 and berlin[0].h == dt.datetime(2026, 3, 29, 3, 0)
