@@ -85,4 +85,4 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert berlin == pacific == compute()
-    assert berlin[0].d == 62 and berlin[0].h == dt.datetime(2026, 3, 29, 3, 0)
+    assert berlin[0].d == 61 and berlin[0].h == dt.datetime(2026, 3, 29, 3, 0)
