@@ -1,0 +1,10 @@
+-- needs: stop_events trip_stops_steps
+SELECT train_group, route_pct, CAST(sum(stop_count) AS BIGINT) AS stop_count, CAST(sum(late_min) AS BIGINT) AS late_min,
+    CAST(sum(late_stop_count) AS BIGINT) AS late_stop_count,
+    100.0 * sum(late_stop_count) / sum(stop_count) AS late_pct, sum(late_min) / sum(stop_count) AS avg_late_min
+FROM (
+    SELECT service_month, train_group, route_pct, count(*) AS stop_count,
+        sum(coalesce(arrival_late_min, departure_late_min)) AS late_min,
+        count(*) FILTER (WHERE coalesce(arrival_late_min, departure_late_min) >= 6) AS late_stop_count
+    FROM trip_stops WHERE is_complete_trip AND last_stop_num - first_stop_num >= 4 GROUP BY ALL
+) GROUP BY ALL

@@ -1,0 +1,2 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT DISTINCT strftime(service_month, '%Y-%m') AS month FROM mart_state

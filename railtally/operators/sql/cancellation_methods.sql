@@ -1,0 +1,10 @@
+-- needs: stop_events station_map rail_events
+SELECT train_group,
+    100.0 * count(*) FILTER (WHERE is_cancelled) / count(*) AS either_pct,
+    100.0 * count(*) FILTER (WHERE (arrival_is_canceled OR arrival_planned_time IS NULL)
+                               AND (departure_is_canceled OR departure_planned_time IS NULL)
+                               AND (arrival_planned_time IS NOT NULL OR departure_planned_time IS NOT NULL)) / count(*) AS full_pct,
+    100.0 * count(*) FILTER (WHERE arrival_planned_time IS NOT NULL AND arrival_is_canceled)
+        / nullif(count(*) FILTER (WHERE arrival_planned_time IS NOT NULL AND arrival_is_canceled)
+                 + count(*) FILTER (WHERE arrival_planned_time IS NOT NULL AND NOT arrival_is_canceled AND arrival_delay_min IS NOT NULL), 0) AS arrivals_pct
+FROM rail GROUP BY train_group

@@ -1,0 +1,9 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT bucket, count, CASE WHEN sum(count) OVER () <> 0 THEN 100.0 * count / sum(count) OVER () END AS share_pct
+FROM (
+    SELECT unnest(['On time (<6 min)', '6–15 min late', '16–30 min late', '31–60 min late', 'Over 60 min late', 'Cancelled']) AS bucket,
+           unnest([CAST(coalesce(sum(on_time_arrival_count), 0) AS BIGINT), CAST(coalesce(sum(delay_6_15_count), 0) AS BIGINT),
+                   CAST(coalesce(sum(delay_16_30_count), 0) AS BIGINT), CAST(coalesce(sum(delay_31_60_count), 0) AS BIGINT),
+                   CAST(coalesce(sum(delay_over_60_count), 0) AS BIGINT), CAST(coalesce(sum(cancelled_arrival_count), 0) AS BIGINT)]) AS count
+    FROM mart_state
+)

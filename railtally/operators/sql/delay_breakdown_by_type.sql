@@ -1,0 +1,11 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT train_group, bucket, count,
+    CASE WHEN sum(count) OVER (PARTITION BY train_group) <> 0 THEN 100.0 * count / sum(count) OVER (PARTITION BY train_group) END AS share_pct
+FROM (
+    SELECT train_group,
+           unnest(['On time (<6 min)', '6–15 min late', '16–30 min late', '31–60 min late', 'Over 60 min late', 'Cancelled']) AS bucket,
+           unnest([CAST(sum(on_time_arrival_count) AS BIGINT), CAST(sum(delay_6_15_count) AS BIGINT),
+                   CAST(sum(delay_16_30_count) AS BIGINT), CAST(sum(delay_31_60_count) AS BIGINT),
+                   CAST(sum(delay_over_60_count) AS BIGINT), CAST(sum(cancelled_arrival_count) AS BIGINT)]) AS count
+    FROM mart_state GROUP BY train_group
+)

@@ -1,0 +1,3 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT federal_state, service_month, train_group FROM mart_state
+WHERE on_time_arrival_count + delay_6_15_count + delay_16_30_count + delay_31_60_count + delay_over_60_count <> arrival_count

@@ -1,0 +1,3 @@
+-- needs: stop_events
+SELECT train_group, line_number, count(*) AS stops FROM fact
+WHERE train_group IN ('S', 'RE', 'RB') AND regexp_full_match(line_number, '[0-9]+') GROUP BY ALL

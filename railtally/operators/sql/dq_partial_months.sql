@@ -1,0 +1,3 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT service_month, stops FROM (SELECT service_month, CAST(sum(planned_stop_count) AS BIGINT) AS stops FROM mart_state GROUP BY 1)
+WHERE stops < 0.5 * (SELECT median(s) FROM (SELECT sum(planned_stop_count) AS s FROM mart_state GROUP BY service_month))

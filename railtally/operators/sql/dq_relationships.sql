@@ -1,0 +1,7 @@
+-- needs: stop_events station_map
+SELECT 'station_key' AS "check", station_key AS value, count(*) AS violating_rows FROM fact
+WHERE station_key IS NOT NULL AND station_key NOT IN (SELECT eva FROM station_map) GROUP BY 2
+UNION ALL
+SELECT 'train_type_key', train_type_key, count(*) FROM fact
+WHERE train_type_key NOT IN (SELECT train_type FROM train_type_map UNION ALL SELECT '(blank/unknown)' UNION ALL SELECT '(unmapped)')
+GROUP BY 2

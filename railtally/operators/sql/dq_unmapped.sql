@@ -1,0 +1,3 @@
+-- needs: stop_events
+SELECT raw_train_type, count(*) AS stops FROM fact WHERE train_type_key = '(unmapped)'
+GROUP BY raw_train_type HAVING count(*) > 1000

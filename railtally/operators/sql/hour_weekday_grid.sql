@@ -1,0 +1,7 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT CAST(d AS INTEGER) AS iso_weekday, CAST(h AS INTEGER) AS service_hour,
+    CASE WHEN n >= 50 THEN CAST(n AS BIGINT) END AS arrival_count,
+    CASE WHEN n >= 50 THEN 100.0 * ok / n END AS punctuality_pct
+FROM range(1, 8) t(d) CROSS JOIN range(0, 24) u(h)
+LEFT JOIN (SELECT iso_weekday, service_hour, sum(arrival_count) AS n, sum(on_time_arrival_count) AS ok
+           FROM mart_hour GROUP BY ALL) g ON g.iso_weekday = d AND g.service_hour = h

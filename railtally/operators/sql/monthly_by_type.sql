@@ -1,0 +1,8 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT strftime(service_month, '%Y-%m') AS month, train_group,
+    CAST(sum(arrival_count) AS BIGINT) AS arrival_count,
+    CAST(sum(on_time_arrival_count) AS BIGINT) AS on_time_arrival_count,
+    sum(coalesce(avg_arrival_delay_min * arrival_count, 0)) AS delay_total,
+    100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS punctuality_pct,
+    sum(coalesce(avg_arrival_delay_min * arrival_count, 0)) / nullif(sum(arrival_count), 0) AS avg_arrival_delay_min
+FROM mart_state GROUP BY 1, 2

@@ -1,0 +1,7 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT strftime(service_month, '%Y-%m') AS month,
+    100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS punctuality,
+    sum(coalesce(avg_arrival_delay_min * arrival_count, 0)) / nullif(sum(arrival_count), 0) AS delay,
+    100.0 * sum(cancelled_arrival_count) / nullif(sum(cancelled_arrival_count) + sum(arrival_count), 0) AS cancelled,
+    CAST(sum(planned_stop_count) AS BIGINT) AS stops
+FROM mart_state GROUP BY 1

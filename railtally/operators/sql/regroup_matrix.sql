@@ -1,0 +1,4 @@
+-- needs: stop_events
+SELECT code_train_group, train_group, count(*) AS stops,
+    100.0 * count(*) / sum(count(*)) OVER (PARTITION BY code_train_group) AS share_pct
+FROM cls WHERE NOT is_junk GROUP BY code_train_group, train_group

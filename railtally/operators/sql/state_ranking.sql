@@ -1,0 +1,13 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT CAST(row_number() OVER (ORDER BY punctuality_pct DESC, federal_state) AS INTEGER) AS rank,
+    federal_state, punctuality_pct, avg_arrival_delay_min, cancellation_pct,
+    punctuality_pct - 100.0 * (SELECT sum(on_time_arrival_count) FROM mart_state)
+                            / (SELECT sum(arrival_count) FROM mart_state) AS diff_pts
+FROM (
+    SELECT federal_state,
+        100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS punctuality_pct,
+        sum(coalesce(avg_arrival_delay_min * arrival_count, 0)) / nullif(sum(arrival_count), 0) AS avg_arrival_delay_min,
+        100.0 * sum(cancelled_arrival_count) / nullif(sum(cancelled_arrival_count) + sum(arrival_count), 0) AS cancellation_pct
+    FROM mart_state GROUP BY federal_state
+)
+WHERE punctuality_pct IS NOT NULL

@@ -1,0 +1,11 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT CAST(row_number() OVER (ORDER BY punctuality_pct ASC NULLS LAST, station_name, federal_state) AS INTEGER) AS rank, *
+FROM (
+    SELECT station_name, federal_state,
+        CAST(sum(planned_stop_count) AS BIGINT) AS planned_stop_count, CAST(sum(arrival_count) AS BIGINT) AS arrival_count,
+        CAST(sum(on_time_arrival_count) AS BIGINT) AS on_time_arrival_count,
+        CAST(sum(cancelled_arrival_count) AS BIGINT) AS cancelled_arrival_count,
+        100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS punctuality_pct,
+        100.0 * sum(cancelled_arrival_count) / nullif(sum(cancelled_arrival_count) + sum(arrival_count), 0) AS cancellation_pct
+    FROM mart_station GROUP BY station_name, federal_state
+)

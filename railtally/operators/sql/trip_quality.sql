@@ -1,0 +1,9 @@
+-- needs: stop_events trip_stops_steps
+SELECT service_month, count(*) AS trips,
+    100.0 * count(*) FILTER (WHERE d = hi - lo + 1) / count(*) AS gap_free_pct,
+    count(*) FILTER (WHERE n > d) AS repeated_stop_trips,
+    count(*) FILTER (WHERE complete) AS complete_trips
+FROM (SELECT service_month, ride_id, trip_seq, count(*) AS n, count(DISTINCT stop_num) AS d,
+             min(stop_num) AS lo, max(stop_num) AS hi, bool_and(is_complete_trip) AS complete
+      FROM trip_stops GROUP BY ALL)
+GROUP BY service_month

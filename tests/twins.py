@@ -27,7 +27,7 @@ def _norm(v):
         return v
     if isinstance(v, (float, Decimal)):
         f = float(v)
-        return None if math.isnan(f) else round(f, 6)
+        return None if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -50,13 +50,32 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (2, str(v))
+                 for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def _equal_within_tolerance(s_rows: Counter, d_rows: Counter) -> bool:
+    left = sorted(s_rows.elements(), key=_sort_key)
+    right = sorted(d_rows.elements(), key=_sort_key)
+    return len(left) == len(right) and all(
+        len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(left, right))
+
+
 def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
-    """None when equal; else a short description of the difference."""
+    """None when equal (floats within 1e-9 relative or 1e-6 absolute); else a short description
+    of the difference."""
     s_cols, s_rows = rows_of_spark(spark_df)
     d_cols, d_rows = rows_of_duck(con, sql)
     if s_cols != d_cols:
         return f"columns differ: spark {s_cols} vs sql {d_cols}"
-    if s_rows == d_rows:
+    if s_rows == d_rows or _equal_within_tolerance(s_rows, d_rows):
         return None
     only_s = list((s_rows - d_rows).elements())[:limit]
     only_d = list((d_rows - s_rows).elements())[:limit]
