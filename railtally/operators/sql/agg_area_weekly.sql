@@ -1,0 +1,6 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT item_kind, item_key, station_key, station_name, service_week, time_slot, train_group, stop_count,
+    arrival_count, on_time_arrival_count, cancelled_arrival_count, arrival_count AS delay_count, delay_total_min,
+    round(100.0 * on_time_arrival_count / nullif(arrival_count, 0), 2)::DOUBLE AS punctuality_pct,
+    round(delay_total_min / nullif(arrival_count, 0), 2)::DOUBLE AS avg_arrival_delay_min
+FROM mart_weekly

@@ -1,0 +1,6 @@
+-- needs: stop_events station_map trip_stops_steps mart_gain
+SELECT strftime(service_month, '%Y-%m') AS month,
+    sum(running_added_min + dwell_added_min) FILTER (WHERE federal_state = 'Hafenstadt')
+        / nullif(sum(measured_stop_count) FILTER (WHERE federal_state = 'Hafenstadt'), 0) AS area_added_per_stop,
+    (sum(running_added_min) + sum(dwell_added_min)) / sum(measured_stop_count) AS national_added_per_stop
+FROM mart_gain GROUP BY 1

@@ -1,0 +1,2 @@
+-- needs: stop_events station_map trip_stops_steps mart_gain
+SELECT (sum(running_added_min) + sum(dwell_added_min)) / nullif(sum(measured_stop_count), 0) AS added_per_stop FROM mart_gain

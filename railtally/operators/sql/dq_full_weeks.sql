@@ -1,0 +1,3 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT DISTINCT service_week FROM mart_weekly
+WHERE service_week < (SELECT min(service_month) FROM fact) OR service_week + 6 > (SELECT last_day(max(service_month)) FROM fact)

@@ -1,0 +1,3 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT CAST(row_number() OVER (ORDER BY stop_count DESC, item_key) AS INTEGER) AS rank, item_key, stop_count
+FROM (SELECT item_key, CAST(sum(stop_count) AS BIGINT) AS stop_count FROM mart_weekly WHERE item_kind = 'station' GROUP BY item_key)

@@ -1,0 +1,4 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT item_key AS line, CAST(sum(arrival_count) AS BIGINT) AS arrival_count
+FROM mart_weekly WHERE item_kind = 'line' AND regexp_full_match(item_key, 'S[0-9]+')
+GROUP BY item_key HAVING sum(arrival_count) >= 100

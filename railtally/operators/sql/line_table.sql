@@ -1,0 +1,10 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT CAST(row_number() OVER (ORDER BY punctuality_pct DESC, t.item_key) AS INTEGER) AS rank, t.item_key AS line,
+    punctuality_pct, avg_delay, arrivals, coalesce(trend, []::DOUBLE[]) AS trend
+FROM (SELECT item_key, 100.0 * sum(on_time_arrival_count) / sum(arrival_count) AS punctuality_pct,
+             sum(delay_total_min) / nullif(sum(arrival_count), 0) AS avg_delay, CAST(sum(arrival_count) AS BIGINT) AS arrivals
+      FROM mart_weekly WHERE item_kind = 'line' GROUP BY item_key HAVING sum(arrival_count) > 0) t
+LEFT JOIN (SELECT item_key, list(round_even(p, 1) ORDER BY service_week) AS trend
+           FROM (SELECT item_key, service_week, 100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS p
+                 FROM mart_weekly WHERE item_kind = 'line' GROUP BY item_key, service_week)
+           WHERE p IS NOT NULL GROUP BY item_key) w USING (item_key)

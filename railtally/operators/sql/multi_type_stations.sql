@@ -1,0 +1,3 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT item_key AS station_name, count(DISTINCT train_group) AS train_groups
+FROM mart_weekly WHERE item_kind = 'station' GROUP BY item_key HAVING count(DISTINCT train_group) > 1

@@ -1,0 +1,11 @@
+-- needs: stop_events station_map trip_stops_steps mart_gain
+SELECT CAST(row_number() OVER (ORDER BY added_min DESC, station_name, federal_state) AS INTEGER) AS rank, station_name, federal_state,
+    measured_stop_count, running_added_min, dwell_added_min, delay_start_count, added_min,
+    added_min / measured_stop_count AS added_per_train, 100.0 * running_added_min / added_min AS on_the_way_pct,
+    added_min / 60.0 AS added_hours
+FROM (SELECT station_name, federal_state, CAST(sum(measured_stop_count) AS BIGINT) AS measured_stop_count,
+             CAST(sum(running_added_min) AS BIGINT) AS running_added_min, CAST(sum(dwell_added_min) AS BIGINT) AS dwell_added_min,
+             CAST(sum(delay_start_count) AS BIGINT) AS delay_start_count,
+             CAST(sum(running_added_min) + sum(dwell_added_min) AS BIGINT) AS added_min
+      FROM mart_gain GROUP BY station_name, federal_state)
+WHERE added_min > 0

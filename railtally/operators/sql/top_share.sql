@@ -1,0 +1,6 @@
+-- needs: stop_events station_map trip_stops_steps mart_gain
+SELECT count(*) AS stations, CAST(greatest(1, round_even(count(*) * 0.05, 0)) AS BIGINT) AS top_count,
+    CASE WHEN sum(added) <> 0 THEN 100.0 * sum(added) FILTER (WHERE pos <= greatest(1, round_even(n * 0.05, 0))) / sum(added) END AS minutes_share_pct
+FROM (SELECT added, row_number() OVER (ORDER BY added DESC) AS pos, count(*) OVER () AS n
+      FROM (SELECT sum(running_added_min) + sum(dwell_added_min) AS added FROM mart_gain
+            GROUP BY station_name, federal_state HAVING sum(measured_stop_count) >= 100))

@@ -1,0 +1,7 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT item_key, service_week, CAST(sum(stop_count) AS BIGINT) AS stop_count, CAST(sum(arrival_count) AS BIGINT) AS arrival_count,
+    CAST(sum(on_time_arrival_count) AS BIGINT) AS on_time_arrival_count, CAST(sum(arrival_count) AS BIGINT) AS delay_count,
+    CAST(sum(delay_total_min) AS BIGINT) AS delay_total_min,
+    100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS punctuality_pct,
+    sum(delay_total_min) / nullif(sum(arrival_count), 0) AS avg_arrival_delay_min
+FROM mart_weekly WHERE item_kind = 'line' GROUP BY item_key, service_week

@@ -1,0 +1,15 @@
+-- needs: stop_events station_map rail_events mart_weekly
+SELECT i.item_key, i.cancelled, i.planned, i.cancelled_pct,
+    CASE WHEN w.pct > 0 THEN w.service_week END AS worst_week, CASE WHEN w.pct > 0 THEN w.pct END AS worst_week_pct
+FROM (SELECT item_key, CAST(sum(cancelled_arrival_count) AS BIGINT) AS cancelled,
+             CAST(sum(cancelled_arrival_count) + sum(arrival_count) AS BIGINT) AS planned,
+             100.0 * sum(cancelled_arrival_count) / (sum(cancelled_arrival_count) + sum(arrival_count)) AS cancelled_pct
+      FROM mart_weekly WHERE item_kind = 'station' GROUP BY item_key
+      HAVING sum(cancelled_arrival_count) + sum(arrival_count) >= 100) i
+LEFT JOIN (
+    SELECT item_key, arg_min(service_week, (-pct, service_week)) AS service_week, max(pct) AS pct
+    FROM (SELECT item_key, service_week,
+                 100.0 * sum(cancelled_arrival_count) / (sum(cancelled_arrival_count) + sum(arrival_count)) AS pct
+          FROM mart_weekly WHERE item_kind = 'station' GROUP BY item_key, service_week
+          HAVING sum(cancelled_arrival_count) + sum(arrival_count) >= 20)
+    GROUP BY item_key) w USING (item_key)
