@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_FOLDERS = [Path(__file__).parent / "operators" / "sql", Path(__file__).parent / "sources" / "sql"]
+_FOLDERS = [Path(__file__).parent / "operators" / "sql", Path(__file__).parent / "sources" / "sql",
+            Path(__file__).parent / "streaming" / "sql"]
 
 # Shared steps in the order later steps may refer to earlier ones.
 SHARED_STEPS = ["stop_events", "station_map", "rail_events", "mart_state", "mart_weekly",
-                "trip_stops_steps", "mart_sources", "mart_gain"]
+                "mart_coverage", "trip_stops_steps", "mart_sources", "mart_gain"]
 
 
 def _files() -> dict[str, Path]:

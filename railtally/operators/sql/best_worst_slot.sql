@@ -1,0 +1,12 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT * FROM (
+    SELECT 'best' AS kind, iso_weekday, service_hour, p AS punctuality_pct FROM (
+        SELECT CAST(iso_weekday AS INTEGER) AS iso_weekday, CAST(service_hour AS INTEGER) AS service_hour, 100.0 * sum(on_time_arrival_count) / sum(arrival_count) AS p
+        FROM mart_hour GROUP BY ALL HAVING sum(arrival_count) >= 50)
+    ORDER BY p DESC, iso_weekday, service_hour LIMIT 1)
+UNION ALL
+SELECT * FROM (
+    SELECT 'worst', iso_weekday, service_hour, p FROM (
+        SELECT CAST(iso_weekday AS INTEGER) AS iso_weekday, CAST(service_hour AS INTEGER) AS service_hour, 100.0 * sum(on_time_arrival_count) / sum(arrival_count) AS p
+        FROM mart_hour GROUP BY ALL HAVING sum(arrival_count) >= 50)
+    ORDER BY p, iso_weekday, service_hour LIMIT 1)

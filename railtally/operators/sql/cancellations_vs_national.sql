@@ -1,0 +1,16 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT s.train_group, s.cancelled, s.planned, s.cancelled_pct, n.national_pct, w.worst_month, w.worst_month_pct
+FROM (SELECT train_group, CAST(sum(cancelled_arrival_count) AS BIGINT) AS cancelled,
+             CAST(sum(cancelled_arrival_count) + sum(arrival_count) AS BIGINT) AS planned,
+             100.0 * sum(cancelled_arrival_count) / (sum(cancelled_arrival_count) + sum(arrival_count)) AS cancelled_pct
+      FROM mart_state WHERE federal_state = 'Hafenstadt' AND train_group <> 'Other' GROUP BY train_group
+      HAVING sum(cancelled_arrival_count) + sum(arrival_count) > 0) s
+LEFT JOIN (SELECT train_group, 100.0 * sum(cancelled_arrival_count) / (sum(cancelled_arrival_count) + sum(arrival_count)) AS national_pct
+           FROM mart_state WHERE train_group <> 'Other' GROUP BY train_group
+           HAVING sum(cancelled_arrival_count) + sum(arrival_count) > 0) n USING (train_group)
+LEFT JOIN (SELECT train_group, strftime(arg_min(service_month, (-p, service_month)), '%Y-%m') AS worst_month, max(p) AS worst_month_pct
+           FROM (SELECT train_group, service_month,
+                        100.0 * sum(cancelled_arrival_count) / (sum(cancelled_arrival_count) + sum(arrival_count)) AS p
+                 FROM mart_state WHERE federal_state = 'Hafenstadt' AND train_group <> 'Other' GROUP BY ALL
+                 HAVING sum(cancelled_arrival_count) + sum(arrival_count) > 0)
+           GROUP BY train_group) w USING (train_group)

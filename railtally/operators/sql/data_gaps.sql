@@ -1,0 +1,2 @@
+-- needs: stop_events mart_coverage
+SELECT strftime(service_month, '%Y-%m') AS month, low_data_hours FROM mart_coverage WHERE low_data_hours >= 24

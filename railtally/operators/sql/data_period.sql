@@ -1,0 +1,5 @@
+-- needs: stop_events station_map rail_events mart_state mart_coverage
+SELECT (SELECT strftime(min(service_month), '%Y-%m') FROM mart_state) AS first_month,
+       (SELECT strftime(max(service_month), '%Y-%m') FROM mart_state) AS last_month,
+       coalesce((SELECT list(strftime(service_month, '%Y-%m') ORDER BY service_month) FROM mart_coverage WHERE low_data_hours >= 24),
+                []::VARCHAR[]) AS gap_months

@@ -1,0 +1,3 @@
+-- needs: stop_events trip_stops_steps mart_sources
+SELECT service_month, train_group, ends_late FROM mart_sources
+WHERE abs(origin_late_min + running_added_min + running_recovered_min + dwell_added_min + dwell_recovered_min - final_late_min) > 0.5

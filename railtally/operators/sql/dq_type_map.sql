@@ -1,0 +1,8 @@
+-- needs: stop_events
+SELECT train_type, code_train_group, arg_min(line_train_group, (-n, line_train_group)) AS usual_line_group,
+    CAST(sum(n) AS BIGINT) AS labelled_stops,
+    round(sum(n) FILTER (WHERE line_train_group <> code_train_group) / sum(n), 3)::DOUBLE AS share_disagreeing
+FROM (SELECT train_type, code_train_group, line_train_group, count(*) AS n FROM cls
+      WHERE NOT is_junk AND code_train_group IN ('IC/EC', 'RE', 'RB', 'S') AND line_train_group IS NOT NULL GROUP BY ALL)
+GROUP BY ALL
+HAVING sum(n) >= 1000 AND coalesce(sum(n) FILTER (WHERE line_train_group <> code_train_group), 0) / sum(n) >= 0.9

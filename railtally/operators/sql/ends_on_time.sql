@@ -1,0 +1,8 @@
+-- needs: stop_events trip_stops_steps
+SELECT train_group,
+    100.0 - max(late_pct) FILTER (WHERE route_pct = 0) AS first_on_time_pct,
+    100.0 - max(late_pct) FILTER (WHERE route_pct = 100) AS last_on_time_pct
+FROM (SELECT train_group, route_pct,
+             100.0 * count(*) FILTER (WHERE coalesce(arrival_late_min, departure_late_min) >= 6) / count(*) AS late_pct
+      FROM trip_stops WHERE is_complete_trip AND last_stop_num - first_stop_num >= 4 GROUP BY ALL)
+GROUP BY train_group

@@ -1,0 +1,3 @@
+-- needs: stop_events
+SELECT date_trunc('hour', service_time) AS service_hour, count(*) AS stop_count
+FROM cls WHERE NOT is_junk AND is_rail_service AND service_time IS NOT NULL GROUP BY 1

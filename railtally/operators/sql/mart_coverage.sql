@@ -1,0 +1,9 @@
+-- Shared step: the month coverage mart (DuckDB dialect).
+mart_coverage AS (
+    SELECT service_month, count(*) AS hour_count, count(*) FILTER (WHERE stop_count < 0.5 * typical) AS low_data_hours
+    FROM (SELECT *, median(stop_count) OVER (PARTITION BY service_month, isodow(h), hour(h)) AS typical
+          FROM (SELECT date_trunc('hour', service_time) AS h, CAST(date_trunc('month', service_time) AS DATE) AS service_month,
+                       count(*) AS stop_count
+                FROM fact WHERE NOT is_junk AND is_rail_service AND service_time IS NOT NULL GROUP BY ALL))
+    GROUP BY service_month
+)

@@ -1,0 +1,6 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT train_group, month, punctuality_pct,
+    punctuality_pct - lag(punctuality_pct) OVER (PARTITION BY train_group ORDER BY month) AS change_pts
+FROM (SELECT strftime(service_month, '%Y-%m') AS month, train_group,
+             100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS punctuality_pct
+      FROM mart_state GROUP BY ALL)

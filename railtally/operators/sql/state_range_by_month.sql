@@ -1,0 +1,7 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT strftime(service_month, '%Y-%m') AS month, train_group,
+    arg_min(federal_state, (p, federal_state)) AS low_state, min(p) AS low_pct,
+    arg_min(federal_state, (-p, federal_state)) AS high_state, max(p) AS high_pct
+FROM (SELECT service_month, train_group, federal_state, 100.0 * sum(on_time_arrival_count) / sum(arrival_count) AS p
+      FROM mart_state GROUP BY ALL HAVING sum(arrival_count) >= 500)
+GROUP BY service_month, train_group

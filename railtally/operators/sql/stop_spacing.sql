@@ -1,0 +1,8 @@
+-- needs: stop_events trip_stops_steps
+SELECT raw_train_type, train_group, count(*) AS legs, median(minutes) AS median_minutes
+FROM (SELECT raw_train_type, train_group, stop_num, arrival_planned_time,
+             lag(stop_num) OVER w AS prev_stop, lag(departure_planned_time) OVER w AS prev_departure,
+             date_diff('second', lag(departure_planned_time) OVER w, arrival_planned_time) / 60.0 AS minutes
+      FROM trip_stops WINDOW w AS (PARTITION BY service_month, ride_id, trip_seq ORDER BY stop_num, stop_event_id))
+WHERE prev_stop = stop_num - 1 AND prev_departure IS NOT NULL AND arrival_planned_time IS NOT NULL
+GROUP BY ALL
