@@ -522,7 +522,9 @@ def concentration(gains: DataFrame, min_measured: int = config.MIN_STATION_MEASU
     kept = _station_gains(gains).where(F.col("measured_stop_count") >= min_measured)
     ranked = kept.select(
         "added_min", "measured_stop_count",
-        F.row_number().over(Window.orderBy(F.col("added_min").desc())).alias("pos"),
+        # Ties in minutes are broken by name so the stop share is deterministic.
+        F.row_number().over(Window.orderBy(F.col("added_min").desc(), "station_name",
+                                           "federal_state")).alias("pos"),
         F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
     top = F.col("pos") <= F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(fraction), 0))
     one = ranked.agg(F.count(F.lit(1)).alias("stations"),

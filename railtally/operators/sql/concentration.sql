@@ -1,0 +1,7 @@
+-- needs: stop_events station_map trip_stops_steps mart_gain
+SELECT count(*) AS stations,
+    CASE WHEN sum(added) <> 0 THEN 100.0 * sum(added) FILTER (WHERE pos <= greatest(1, round_even(n * 0.05, 0))) / sum(added) END AS minutes_share_pct,
+    CASE WHEN sum(stops) <> 0 THEN 100.0 * sum(stops) FILTER (WHERE pos <= greatest(1, round_even(n * 0.05, 0))) / sum(stops) END AS stops_share_pct
+FROM (SELECT added, stops, row_number() OVER (ORDER BY added DESC, station_name, federal_state) AS pos, count(*) OVER () AS n
+      FROM (SELECT station_name, federal_state, sum(running_added_min) + sum(dwell_added_min) AS added, sum(measured_stop_count) AS stops
+            FROM mart_gain GROUP BY station_name, federal_state HAVING sum(measured_stop_count) >= 100))

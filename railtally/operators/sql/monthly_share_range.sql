@@ -1,0 +1,10 @@
+-- needs: stop_events trip_stops_steps mart_sources
+SELECT train_group, count(*) FILTER (WHERE running_pct IS NOT NULL OR dwell_pct IS NOT NULL) AS months,
+    min(running_pct) AS running_pct_min, max(running_pct) AS running_pct_max,
+    min(dwell_pct) AS dwell_pct_min, max(dwell_pct) AS dwell_pct_max
+FROM (SELECT train_group, service_month,
+             100.0 * sum(running_added_min) FILTER (WHERE ends_late) / nullif(sum(origin_late_min + running_added_min + dwell_added_min) FILTER (WHERE ends_late), 0) AS running_pct,
+             100.0 * sum(dwell_added_min) FILTER (WHERE ends_late) / nullif(sum(origin_late_min + running_added_min + dwell_added_min) FILTER (WHERE ends_late), 0) AS dwell_pct
+      FROM mart_sources WHERE train_group IN ('ICE', 'IC/EC', 'RE', 'RB', 'S')
+      GROUP BY ALL HAVING bool_or(ends_late))
+GROUP BY train_group

@@ -1,0 +1,13 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT w.month,
+    100.0 * sum(cancelled_arrival_count) / nullif(sum(cancelled_arrival_count) + sum(arrival_count), 0) AS with_pct,
+    100.0 * sum(cancelled_arrival_count) FILTER (WHERE strftime(service_month, '%Y-%m') <> w.month)
+        / nullif(sum(cancelled_arrival_count) FILTER (WHERE strftime(service_month, '%Y-%m') <> w.month)
+                 + sum(arrival_count) FILTER (WHERE strftime(service_month, '%Y-%m') <> w.month), 0) AS without_pct
+FROM mart_state,
+     (SELECT strftime(arg_min(service_month, (-p, service_month)), '%Y-%m') AS month
+      FROM (SELECT service_month, 100.0 * sum(cancelled_arrival_count) / (sum(cancelled_arrival_count) + sum(arrival_count)) AS p
+            FROM mart_state WHERE federal_state = 'Hafenstadt' AND train_group = 'ICE' GROUP BY 1
+            HAVING sum(cancelled_arrival_count) + sum(arrival_count) > 0)) w
+WHERE federal_state = 'Hafenstadt' AND train_group = 'ICE'
+GROUP BY w.month

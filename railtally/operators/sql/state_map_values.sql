@@ -1,0 +1,12 @@
+-- needs: stop_events station_map rail_events mart_state
+SELECT s.federal_state, v.planned_stop_count, v.cancelled_arrival_count, v.arrival_count, v.on_time_arrival_count,
+    v.punctuality_pct, v.cancellation_pct, v.avg_arrival_delay_min
+FROM (SELECT DISTINCT federal_state FROM station_map WHERE federal_state IS NOT NULL) s
+LEFT JOIN (
+    SELECT federal_state, CAST(sum(planned_stop_count) AS BIGINT) AS planned_stop_count,
+        CAST(sum(cancelled_arrival_count) AS BIGINT) AS cancelled_arrival_count, CAST(sum(arrival_count) AS BIGINT) AS arrival_count,
+        CAST(sum(on_time_arrival_count) AS BIGINT) AS on_time_arrival_count,
+        100.0 * sum(on_time_arrival_count) / nullif(sum(arrival_count), 0) AS punctuality_pct,
+        100.0 * sum(cancelled_arrival_count) / nullif(sum(cancelled_arrival_count) + sum(arrival_count), 0) AS cancellation_pct,
+        sum(coalesce(avg_arrival_delay_min * arrival_count, 0)) / nullif(sum(arrival_count), 0) AS avg_arrival_delay_min
+    FROM mart_state GROUP BY federal_state) v USING (federal_state)
