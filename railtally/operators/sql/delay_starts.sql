@@ -1,0 +1,4 @@
+-- needs: stop_events trip_stops_steps
+SELECT stop_event_id, station_key, train_group,
+    coalesce((prev_departure_late_min < 6 AND arrival_late_min >= 6) OR (arrival_late_min < 6 AND departure_late_min >= 6), false) AS is_delay_start
+FROM trip_stops WHERE running_gain_min IS NOT NULL OR dwell_gain_min IS NOT NULL

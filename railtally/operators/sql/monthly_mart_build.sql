@@ -1,0 +1,17 @@
+-- needs: stop_events station_map rail_events mart_state mart_weekly mart_coverage trip_stops_steps mart_sources mart_gain
+SELECT mart, row_count,
+    (SELECT min(service_month) FROM mart_state) AS event_month_start,
+    (SELECT max(service_month) FROM mart_state) AS event_month_end,
+    (SELECT strftime(min(source_month), '%Y-%m') FROM stg) AS source_month_start,
+    (SELECT strftime(max(source_month), '%Y-%m') FROM stg) AS source_month_end
+FROM (
+    SELECT 'agg_state_month_type' AS mart, (SELECT count(*) FROM mart_state) AS row_count
+    UNION ALL SELECT 'agg_station_month_type', (SELECT count(*) FROM mart_station)
+    UNION ALL SELECT 'agg_area_weekly', (SELECT count(*) FROM mart_weekly)
+    UNION ALL SELECT 'agg_state_hour_weekday', (SELECT count(*) FROM mart_hour)
+    UNION ALL SELECT 'agg_month_coverage', (SELECT count(*) FROM mart_coverage)
+    UNION ALL SELECT 'agg_delay_sources', (SELECT count(*) FROM mart_sources)
+    UNION ALL SELECT 'agg_station_delay_gain', (SELECT count(*) FROM mart_gain)
+    UNION ALL SELECT 'agg_delay_along_route', (SELECT count(*) FROM (SELECT DISTINCT service_month, train_group, route_pct FROM trip_stops
+                                                                    WHERE is_complete_trip AND last_stop_num - first_stop_num >= 4))
+)

@@ -1,0 +1,2 @@
+-- needs: stop_events trip_stops_steps
+SELECT stop_event_id, route_pct FROM trip_stops

@@ -1,0 +1,2 @@
+-- needs: stop_events trip_stops_steps
+SELECT stop_event_id, prev_departure_late_min, running_gain_min, dwell_gain_min FROM trip_stops
