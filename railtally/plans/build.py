@@ -79,21 +79,6 @@ class _WrittenModel(TimetableModel):
         self.__dict__["station_map"] = self._dimension(station_map)
 
 
-def written_fact_model(base: TimetableModel, out: str) -> TimetableModel:
-    """A model over the fact written once to `out` (partitioned by service_month), so many
-    checks or reports read the written fact instead of re-reading and re-staging raw files."""
-    spark = base.spark
-    _write(staging.stop_events(base.classified), f"{out}/fct_stop_event", "service_month")
-    fact = (spark.read.parquet(f"{out}/fct_stop_event")
-            .withColumn("service_month", F.col("service_month").cast("date"))
-            .select(*staging.FACT_COLUMNS))
-    written = _WrittenModel(base, fact, base.station_map)
-    if "trip_stops" in base.__dict__:
-        # Trip stops the base model already wrote come from the same inputs: reuse them.
-        written.__dict__["trip_stops"] = base.trip_stops
-    return written
-
-
 def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = True) -> DataFrame:
     """Full build: station map, fact, dimensions, marts, checks and the run status.
 

@@ -140,9 +140,8 @@ def delay_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_stop_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-event fact, written partitioned by service_month into a new folder of the work
-    folder and returned as written."""
-    return build.written_fact_model(_model(spark, data_dir),
-                                    run_folder(spark, "stop-event-fact")).fact
+    folder (once per model) and returned as written."""
+    return _model(spark, data_dir).fact
 
 
 # Dimensions -----------------------------------------------------------------------------------
@@ -470,9 +469,8 @@ def dq_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome and failing-row count of every check, run against a fact written once."""
-    m = build.written_fact_model(_model(spark, data_dir), run_folder(spark, "dq-report"))
-    return quality.dq_report(quality.standard_checks(m))
+    """Outcome and failing-row count of every check, run against the model's written fact."""
+    return quality.dq_report(quality.standard_checks(_model(spark, data_dir)))
 
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:

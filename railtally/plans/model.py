@@ -2,8 +2,9 @@
 
 `TimetableModel` only wires operators together. Each property builds a lazy DataFrame once per
 model object; Spark plans and runs it when an action is called, with column pruning and filter
-pushdown reaching the Parquet scans. Two things run when first used: the size checks of the
-broadcast dimensions, and the trip stops, which are written once and shared by the trip marts.
+pushdown reaching the Parquet scans. Three things run when first used: the size checks of the
+broadcast dimensions, and the fact and the trip stops, which are written once and shared by the
+reports that read them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally import config
 from railtally.functions import checked_broadcast
@@ -93,7 +95,15 @@ class TimetableModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return staging.stop_events(self.classified)
+        """The stop-event fact, written once partitioned by service_month to a new folder under
+        the work folder and read back: reports read pruned columns of Parquet instead of
+        re-staging the raw files, and a lost executor recomputes from the written table."""
+        folder = run_folder(self.spark, "stop-event-fact")
+        (staging.stop_events(self.classified).write.mode("overwrite")
+         .partitionBy("service_month").parquet(folder))
+        return (self.spark.read.parquet(folder)
+                .withColumn("service_month", F.col("service_month").cast("date"))
+                .select(*staging.FACT_COLUMNS))
 
     @cached_property
     def rail_events(self) -> DataFrame:

@@ -41,12 +41,15 @@ def test_trip_rows_never_shuffle_on_month_and_ride_alone(spark, small):
     from railtally.plans.model import TimetableModel
 
     plan = physical_plan(trips.trip_stops(TimetableModel(spark, small).fact))
+    lines = plan.splitlines()
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    bare = [k for k in keys if re.fullmatch(r"service_month#\d+, ride_id#\d+, \d+", k)]
-    # Only the small per-bucket table may be partitioned by (month, ride); it has one row per
-    # hour bucket, never one per stop.
-    assert len(bare) <= 1
-    assert any("bucket" in k for k in keys) and any("trip_seq" in k for k in keys)
+    assert any("_bucket" in k for k in keys) and any("trip_seq" in k for k in keys)
+    for i, line in enumerate(lines):
+        key = re.search(r"Exchange hashpartitioning\(([^)]*)\)", line)
+        if key and re.fullmatch(r"service_month#\d+, ride_id#\d+, \d+", key.group(1)):
+            # Only the per-bucket summary (one row per ride and hour) may be keyed by ride.
+            below = " ".join(lines[i + 1:i + 4])
+            assert "_inner_breaks" in below or "Aggregate" in below, below
 
 
 def test_scan_reads_only_needed_columns(spark, small):
