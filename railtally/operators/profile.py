@@ -86,10 +86,7 @@ def _seed_group(raw: DataFrame, type_map: DataFrame) -> DataFrame:
 
 def type_codes_top(raw: DataFrame, type_map: DataFrame, n: int = 40) -> DataFrame:
     """The n most frequent trimmed type codes ('(blank)' for none) with their seed group."""
-    counted = (_seed_group(raw, type_map)
-               .groupBy(F.coalesce("code", F.lit("(blank)")).alias("code"), "train_group")
-               .agg(F.count(F.lit(1)).alias("rows")))
-    top = counted.orderBy(F.col("rows").desc(), F.col("code").asc()).limit(n)
+    top = _code_counts(raw, type_map).orderBy(F.col("rows").desc(), F.col("code").asc()).limit(n)
     return top.select(F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("code")))
                       .cast("int").alias("rank"), "code", "train_group", "rows")
 
@@ -158,28 +155,55 @@ def hourly_gap_report(raw: DataFrame, factor: float = config.LOW_DATA_FACTOR) ->
         round_half_up(F.col("change_share") * 100.0, 1).alias("change_time_pct"))
 
 
+def _code_counts(raw: DataFrame, type_map: DataFrame) -> DataFrame:
+    return (_seed_group(raw, type_map)
+            .groupBy(F.coalesce("code", F.lit("(blank)")).alias("code"), "train_group")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def source_profile(raw: DataFrame, type_map: DataFrame) -> DataFrame:
-    """One long report (section, item, value) of every profile measure."""
+    """One long report (section, item, value) of every profile measure.
+
+    Null rates, junk counts and change times without plan are global counts, so they come from
+    one aggregate pass over the raw files; the type-code sections share one grouping.
+    """
+    columns = [c for c in raw.columns if c != "source_file"]
+    counts = [("null_pct", c, F.count_if(F.col(c).isNull()), True) for c in columns] + [
+        ("junk", "blank_train_type", F.count_if(blank_to_null("train_type").isNull()), False),
+        ("junk", "blank_train_number", F.count_if(blank_to_null("train_number").isNull()), False),
+        ("junk", "missing_delay", F.count_if(F.col("delay_in_min").isNull()), False),
+        ("junk", "bus_rows", F.count_if(F.col("train_type") == "Bus"), False),
+        ("change_without_plan", "arrival_change_without_plan",
+         F.count_if(F.col("arrival_change_time").isNotNull()
+                    & F.col("arrival_planned_time").isNull()), False),
+        ("change_without_plan", "departure_change_without_plan",
+         F.count_if(F.col("departure_change_time").isNotNull()
+                    & F.col("departure_planned_time").isNull()), False),
+    ]
+    one = raw.agg(F.count(F.lit(1)).alias("_n"),
+                  *[expr.alias(f"_m{i}") for i, (_, _, expr, _) in enumerate(counts)])
+    global_rows = one.select(F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"),
+                 (round_half_up(pct(f"_m{i}", "_n"), 2) if as_pct else F.col(f"_m{i}"))
+                 .cast("double").alias("value"))
+        for i, (section, item, _, as_pct) in enumerate(counts)])))
+
     def section(name: str, df: DataFrame, item, value) -> DataFrame:
         return df.select(F.lit(name).alias("section"), item.cast("string").alias("item"),
                          value.cast("double").alias("value"))
 
-    junk = junk_counts(raw)
-    change = change_without_plan(raw)
+    codes = _code_counts(raw, type_map)
+    top = codes.orderBy(F.col("rows").desc(), F.col("code").asc()).limit(40)
+    groups = codes.groupBy("train_group").agg(F.sum("rows").alias("rows"))
+    share = round_half_up(pct("rows", F.sum("rows").over(Window.partitionBy())), 2)
     parts = [
         section("rows_per_file", rows_per_file(raw), F.col("month"), F.col("rows")),
-        section("null_pct", null_rates(raw), F.col("column_name"), F.col("null_pct")),
+        global_rows,
         section("duplicate_rows", duplicate_keys(raw), F.col("candidate_key"),
                 F.col("duplicate_rows")),
-        section("junk", junk.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in junk.columns]))),
-            F.col("k"), F.col("v")),
-        section("change_without_plan", change.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in change.columns]))),
-            F.col("k"), F.col("v")),
-        section("type_code_rows", type_codes_top(raw, type_map), F.col("code"), F.col("rows")),
-        section("type_group_pct", type_group_share(raw, type_map), F.col("train_group"),
-                F.col("pct")),
+        section("type_code_rows", top, F.col("code"), F.col("rows")),
+        section("type_group_pct", groups.select("train_group", share.alias("pct")),
+                F.col("train_group"), F.col("pct")),
         section("gap_hour_rows", hourly_gap_report(raw), F.col("hour"), F.col("rows")),
         section("schema_missing", schema_report(raw).where("is_missing"), F.col("column_name"),
                 F.lit(1)),
