@@ -79,15 +79,17 @@ class _WrittenModel(TimetableModel):
         self.__dict__["station_map"] = self._dimension(station_map)
 
 
-def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = True) -> DataFrame:
+def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = True,
+                  stop_history: str | None = None) -> DataFrame:
     """Full build: station map, fact, dimensions, marts, checks and the run status.
 
     The fact is written partitioned by service_month; marts are written as zstd Parquet under
     `out/staging`, checked, and copied to `out/published` only when no error check failed (with
     `gate`). The data-quality report, check summary and run status are always written beside
-    them; the run status of the marts built in this run is returned.
+    them; the run status of the marts built in this run is returned. `stop_history` may name
+    the monthly stop files (a folder or glob) when they do not sit in `data_dir`.
     """
-    base = TimetableModel(spark, data_dir)
+    base = TimetableModel(spark, data_dir, stop_history=stop_history)
     station_map = build_station_map(base, f"{out}/stations")
     _write(staging.stop_events(base.classified), f"{out}/fct_stop_event", "service_month")
     fact = (spark.read.parquet(f"{out}/fct_stop_event")
