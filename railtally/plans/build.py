@@ -25,7 +25,9 @@ class BuildFailed(RuntimeError):
 
 
 def _write(df: DataFrame, path: str, *partition_by: str, compression: str = "zstd") -> None:
-    writer = df.write.mode("overwrite").option("compression", compression)
+    # Every table of a build goes to its own new path; an existing path is an error, never
+    # something to replace.
+    writer = df.write.mode("errorifexists").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -99,7 +99,7 @@ class TimetableModel:
         the work folder and read back: reports read pruned columns of Parquet instead of
         re-staging the raw files, and a lost executor recomputes from the written table."""
         folder = run_folder(self.spark, "stop-event-fact")
-        (staging.stop_events(self.classified).write.mode("overwrite")
+        (staging.stop_events(self.classified).write.mode("errorifexists")
          .partitionBy("service_month").parquet(folder))
         return (self.spark.read.parquet(folder)
                 .withColumn("service_month", F.col("service_month").cast("date"))
@@ -164,7 +164,7 @@ class TimetableModel:
         """Trip stops, written once to a new folder under the work folder and read back, so the
         trip marts and reports of this model share one trip rebuild and a short lineage."""
         folder = run_folder(self.spark, "trip-stops")
-        trips.trip_stops(self.fact).write.mode("overwrite").parquet(folder)
+        trips.trip_stops(self.fact).write.mode("errorifexists").parquet(folder)
         return self.spark.read.parquet(folder)
 
     @cached_property
