@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +21,18 @@ BreakRule = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
 def sessionize(rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str],
-               breaks: BreakRule, seq_name: str = "seq",
-               start_name: str = "starts_new") -> DataFrame:
+               breaks: BreakRule, seq_name: str = "seq", start_name: str = "starts_new",
+               hold: list | None = None) -> DataFrame:
     """Add `start_name` (1 where a row starts a new session, 0 otherwise; 0 for a key's first
     row) and `seq_name` (sessions started up to this row, from 0) to `rows`.
 
     `order` must order rows totally within a key, and `bucket` must not decrease along that
     order. `breaks(prev, cur)` builds the break condition from field accessors of the previous
     and the current row (`prev("p")`, `cur("p")`).
+
+    With `hold` (a list), the ordered bucket pass is persisted (memory, spilling to executor
+    disk) and appended to `hold`: the per-bucket summary and the rows joined back then share one
+    shuffle of the rows instead of two. The caller unpersists it after its action.
     """
     bucket_keys = [*keys, "_bucket"]
     b = rows.withColumn("_bucket", bucket)
@@ -42,6 +47,9 @@ def sessionize(rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequ
         F.sum(F.coalesce("_inner_break", F.lit(0)))
         .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
+    if hold is not None:
+        inner = inner.persist(StorageLevel.MEMORY_AND_DISK)
+        hold.append(inner)
 
     row = F.struct(*order)
     per_bucket = inner.groupBy(*bucket_keys).agg(

@@ -54,18 +54,18 @@ def _trip_break(prev, cur):
     return (cur("stop_num") <= prev("stop_num")) | (cur("p") > prev("p") + _gap())
 
 
-def sessionize(rows: DataFrame) -> DataFrame:
+def sessionize(rows: DataFrame, hold: list | None = None) -> DataFrame:
     """Add starts_new_trip and trip_seq (0 for a ride's first trip in a month), stitched from
-    hour buckets so a busy ride is spread over many tasks."""
+    hour buckets so a busy ride is spread over many tasks (see operators.sessions for `hold`)."""
     return sessions.sessionize(rows, ["service_month", "ride_id"], hour_start("p"),
                                ["p", "stop_num", "stop_event_id"], _trip_break,
-                               seq_name="trip_seq", start_name="starts_new_trip")
+                               seq_name="trip_seq", start_name="starts_new_trip", hold=hold)
 
 
-def trip_stops(fact: DataFrame) -> DataFrame:
+def trip_stops(fact: DataFrame, hold: list | None = None) -> DataFrame:
     """Every trip stop with lateness, previous departure lateness, running and dwell gain, trip
     bounds, completeness and route position."""
-    s = sessionize(trip_candidates(fact))
+    s = sessionize(trip_candidates(fact), hold)
     s = s.select(
         "*",
         lateness("arrival_delay_min", "arrival_planned_time", "arrival_is_canceled")

@@ -164,7 +164,12 @@ class TimetableModel:
         """Trip stops, written once to a new folder under the work folder and read back, so the
         trip marts and reports of this model share one trip rebuild and a short lineage."""
         folder = run_folder(self.spark, "trip-stops")
-        trips.trip_stops(self.fact).write.mode("errorifexists").parquet(folder)
+        held: list[DataFrame] = []
+        try:
+            trips.trip_stops(self.fact, hold=held).write.mode("errorifexists").parquet(folder)
+        finally:
+            for df in held:
+                df.unpersist()
         return self.spark.read.parquet(folder)
 
     @cached_property
