@@ -55,7 +55,8 @@ def test_intake_equals_batch_and_survives_restart_and_replay(spark):
     rows = stop_rows()
     type_map = spark.createDataFrame(TYPES, "train_type string, train_group string")
     stations = spark.createDataFrame([(f"80000{n}", f"St{n}", "Nord") for n in range(1, 5)], STATIONS)
-    intake = MonthIntake(spark, f"{folder}/landing", f"{folder}/out", type_map, stations)
+    intake = MonthIntake(spark, f"{folder}/landing", f"{folder}/out", type_map, stations,
+                         area="Nord")
     land(spark, rows, folder, ["2026-03"])
     intake.run(f"{folder}/ckpt")
     # Restart on the same checkpoint; March arrives again among the new files.
@@ -68,6 +69,10 @@ def test_intake_equals_batch_and_survives_restart_and_replay(spark):
     want = marts.state_month_type(marts.rail_events(fact, stations)).select(*STATE_MONTH_TYPE_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
     assert got.count() > 0
+    weekly = marts.area_weekly(marts.rail_events(fact, stations), fact, "Nord")
+    streamed = spark.read.parquet(f"{folder}/out/agg_area_weekly").select(*weekly.columns)
+    assert rows_of_spark(streamed) == rows_of_spark(weekly)
+    assert weekly.count() > 0
 
 
 def test_hourly_volume_and_gap_sessions_equal_batch(spark):
