@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.llm import (exact_dedup, line_cleaning, line_dedup, mixing, packing, pii, quality_model,
+from railtally.llm import (exact_dedup, line_cleaning, line_dedup, mixing, ngram_join, packing, pii, quality_model,
                            token_counts, tokens)
 from railtally.session import run_folder
 
@@ -73,3 +73,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts without the lines that an earlier document has, and where those lines were."""
     return line_dedup.drop_repeated_units(_documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies: documents that share three quarters of their five-word sequences."""
+    return ngram_join.similar_groups(_documents(spark, data_dir))
