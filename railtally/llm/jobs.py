@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.llm import (exact_dedup, line_cleaning, line_dedup, mixing, ngram_join, packing, pii, quality_model,
-                           token_counts, tokens)
+from railtally.llm import (exact_dedup, line_cleaning, line_dedup, mixing, ngram_join, packing, passage_dedup, pii,
+                           quality_model, token_counts, tokens)
 from railtally.session import run_folder
 
 
@@ -78,3 +78,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies: documents that share three quarters of their five-word sequences."""
     return ngram_join.similar_groups(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without passages of 50 bytes or more that an earlier one has."""
+    cut = passage_dedup.drop_repeated_passages(_documents(spark, data_dir))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", lost.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -244,3 +244,10 @@ def _pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataF
             .groupBy("set_a", "set_b", "band_a")
             .agg(F.count("*").alias("n"), F.first(F.greatest("least_a", "least_b")).alias("least"))
             .where("n >= least").select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each group of similar ones, the one with the smallest identifier, with all
+    its columns. Documents without an identifier stay."""
+    later = similar_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("later_id"))
+    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
