@@ -8,6 +8,9 @@ is built-in SQL functions, so no text leaves the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +33,36 @@ def _chars(text: Column) -> Column:
     return F.length(F.translate(text, WORD_SPACE, ""))
 
 
+def _count(text: Column, characters: str) -> Column:
+    return F.length(text) - F.length(F.translate(text, characters, ""))
+
+
+def _has_notice(lower: Column) -> Column:
+    return reduce(or_, (F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE))
+
+
 def failing_line(line: Column, min_words: int = 4) -> Column:
-    """Whether a line is unfinished, a menu, a notice, or mostly symbols or shouting.
+    """Whether a line is unfinished, a menu, or mostly symbols or shouting.
 
     Lines of fewer than `min_words` words may lack punctuation: they are often headings.
     """
-    words = F.size(F.split(F.trim(line), r"[\x20\x09-\x0D]+"))
-    symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    capitals = F.length(line) - F.length(F.regexp_replace(line, r"\p{Lu}+", ""))
-    return ((words >= min_words) & ~line.rlike(_SENTENCE_END)
-            | (F.length(line) - F.length(F.translate(line, "|»•", "")) >= 3)
-            | F.lower(line).rlike("|".join(BOILERPLATE))
-            | (symbols * 10 > words * 2)
-            | ((words >= min_words) & (capitals * 2 > _chars(line))))
-
-
-def _word_windows(words: Column) -> Column:
-    """A hash of every five words in a row."""
-    size = F.size(words)
-    shifted = [F.slice(words, i, F.greatest(size, F.lit(1))).alias(f"w{i}") for i in range(1, 6)]
+    words = _count(F.trim(line), " \t") + 1
+    return ((words >= min_words) & (~line.rlike(_SENTENCE_END) | (F.upper(line) == line))
+            | (_count(line, "|»•") >= 3)
+            | (_count(line, SYMBOLS) * 10 > words * 2))
+
+
+def clean_lines(text: Column, lower: Column) -> Column:
+    """The lines of a text that pass every rule. `lower` is the text in lower case: lines are only
+    searched for notices if the text has one somewhere."""
+    passing = F.filter(F.split(text, "\n"), lambda s: (_chars(s) == 0) | ~failing_line(s))
+    return F.when(_has_notice(lower), F.filter(passing, lambda s: ~_has_notice(F.lower(s)))).otherwise(passing)
+
+
+def _windows(hashes: Column) -> Column:
+    """A hash of every five neighbours in an array of word hashes."""
+    size = F.size(hashes)
+    shifted = [F.slice(hashes, i, F.greatest(size, F.lit(1))).alias(f"w{i}") for i in range(1, 6)]
     return F.slice(F.transform(F.arrays_zip(*shifted), lambda w: F.xxhash64(w)),
                    1, F.greatest(size - 4, F.lit(0)))
 
@@ -63,9 +77,10 @@ def line_metrics(docs: DataFrame, max_loss: float = 0.5) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda s: _chars(s) > 0)
     counted = docs.select(
-        F.struct("*").alias("row"), text.alias("whole"), lines.alias("lines"),
+        F.struct("*").alias("row"), text.alias("whole"), F.lower(text).alias("lower"), lines.alias("lines"),
         F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
-    counted = counted.withColumn("windows", _word_windows(F.col("words")))
+    counted = counted.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    counted = counted.withColumn("windows", _windows(F.col("hashes")))
     size = F.size("windows")
     # Most texts repeat no window. In the others equal windows are neighbours once sorted, and
     # what matters is where the repeated ones start.
@@ -78,7 +93,7 @@ def line_metrics(docs: DataFrame, max_loss: float = 0.5) -> DataFrame:
     counted = counted.withColumn("starts", F.coalesce(starts, F.array().cast("array<int>")))
     steps = F.zip_with("starts", F.slice("starts", 2, F.greatest(F.size("starts"), F.lit(1))),
                        lambda a, b: F.least(F.lit(5), F.coalesce(b - a, F.lit(5))))
-    clean = F.array_join(F.filter(F.split("whole", "\n"), lambda s: (_chars(s) == 0) | ~failing_line(s)), "\n")
+    clean = F.array_join(clean_lines(F.col("whole"), F.col("lower")), "\n")
     measured = counted.select(
         "row", clean.alias("clean_text"), F.size("words").cast("long").alias("n_words"),
         _chars(F.col("whole")).cast("long").alias("word_chars"),
