@@ -3,6 +3,8 @@
 Finding equal strings of a given length takes the order of all suffixes of the corpus, but only as
 deep as that length. The suffixes are sorted in two steps:
 
+Copies of whole texts are set apart first: the original has all of their strings.
+
 1. A difference cover picks about a fifth of all positions such that any two equal strings have a
    picked position at the same distance from their starts. The shorter strings at those positions
    are sorted over the whole corpus; equal neighbours get a name in common, and a position whose
@@ -21,6 +23,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -88,11 +91,17 @@ class Block:
         self.ends = np.cumsum(self.sizes)
         self.owner = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
 
+        self.copy = np.zeros(len(self.ids), bool)
+
     def starts(self, length: int) -> np.ndarray:
-        """Whether a string of `length` bytes starts at each position and ends in the same text."""
+        """Whether a string of `length` bytes starts at each position and ends in the same text.
+
+        Texts that are copies of an earlier one are left out.
+        """
         fits = np.zeros(len(self.owner), bool)
-        for end, size in zip(self.ends.tolist(), self.sizes.tolist()):
-            fits[end - size:max(end - size, end - length + 1)] = True
+        for end, size, copy in zip(self.ends.tolist(), self.sizes.tolist(), self.copy.tolist()):
+            if not copy:
+                fits[end - size:max(end - size, end - length + 1)] = True
         return fits
 
     def keys(self, at: np.ndarray, length: int) -> np.ndarray:
@@ -180,8 +189,24 @@ def _ask(blocks: DataFrame, find: Callable[[dict], tuple[Block, Repeats]], range
     return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "n", "marks"))).alias("answers"))
 
 
-def _sampled(row: dict, cover: np.ndarray, length: int) -> tuple[Block, Repeats, np.ndarray]:
+def _whole_texts(row: dict, length: int) -> tuple[Block, Repeats, np.ndarray]:
+    """The texts themselves as strings, those of at least `length` bytes."""
     block = Block(row["ids"], row["sizes"], row["data"])
+    long = np.flatnonzero(block.sizes >= length)
+    at = (block.ends - block.sizes)[long]
+    keys = [xxhash.xxh3_64_intdigest(block.data[a:b]) for a, b in zip(at.tolist(), block.ends[long].tolist())]
+    return block, Repeats(block, at, np.array(keys, np.uint64)), at
+
+
+def _in_earlier(block: Block, found: Repeats, at: np.ndarray, answers: list | None) -> np.ndarray:
+    """Whether a document with a smaller identifier has the string at each position."""
+    return (found.spread(_marks(answers, len(found.keys)))
+            | (block.ids[block.owner[at]] > block.ids[found.spread(found.first)]))
+
+
+def _sampled(row: dict, cover: np.ndarray, length: int) -> tuple[Block, Repeats, np.ndarray]:
+    block, texts, at = _whole_texts(row, length)
+    block.copy[block.owner[at]] = _in_earlier(block, texts, at, row["copies"])
     at = np.flatnonzero(block.starts(length - len(cover) + 1) & np.resize(cover, len(block.owner)))
     return block, Repeats(block, at, block.keys(at, length - len(cover) + 1)), at
 
@@ -213,6 +238,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, keys_per_task: int
     ranges = max(1, -(-size * int(cover.sum()) // modulus // keys_per_task))
     # A name shared by chance only costs work later: one in some thousand is few enough.
     bits = min(64, max(size, 2).bit_length() + 11)
+    copies = stored(_ask(blocks, lambda row: _whole_texts(row, length)[:2], 1 + ranges // 100, 64, earlier=True), "copies")
+    blocks = blocks.join(copies.withColumnRenamed("answers", "copies"), "block", "left")
     named = stored(_ask(blocks, lambda row: _sampled(row, cover, length)[:2], ranges, bits, earlier=False), "names")
     blocks = blocks.join(named.withColumnRenamed("answers", "named"), "block", "left")
     earlier = stored(_ask(blocks, lambda row: _candidates(row, cover, length)[:2], ranges, 64, earlier=True), "first")
@@ -222,12 +249,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, keys_per_task: int
         for batch in batches:
             for row in batch.to_pylist():
                 block, found, at = _candidates(row, cover, length)
-                repeated = found.spread(_marks(row["earlier"], len(found.keys)))
-                repeated |= block.ids[block.owner[at]] > block.ids[found.spread(found.first)]
+                repeated = _in_earlier(block, found, at, row["earlier"])
                 change = np.zeros(len(block.owner) + 1, np.int32)
                 np.add.at(change, at[repeated], 1)
                 np.add.at(change, at[repeated] + length, -1)
-                gone = np.cumsum(change[:-1]) > 0
+                gone = (np.cumsum(change[:-1]) > 0) | block.copy[block.owner]
                 removed, kept = [], []
                 for end, n in zip(block.ends.tolist(), block.sizes.tolist()):
                     edges = np.flatnonzero(np.diff(gone[end - n:end], prepend=False, append=False)).tolist()
