@@ -80,13 +80,15 @@ def _parts(shingle: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray,
 def signatures(shingle: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, owners (position in `size`) and bands of all signatures of sets that follow each other.
 
+    Bands are given as twice their number, plus one where it is the band after the set's own.
+
     A set's spare is how many non-empty parts it has in common with any similar set at least.
     Sets so small that this can be none also get each shingle as a signature (band -1).
     """
     owner = np.repeat(np.arange(len(size)), size)
     content = mix(shingle ^ _SALT[1])
     keys, owners, at, small = [], [], [], np.zeros(len(size), bool)
-    for band, first, part, spare in _parts(shingle, size):
+    for step, (band, first, part, spare) in enumerate(_parts(shingle, size)):
         order = np.argsort(part)
         ordered = part[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
@@ -94,11 +96,11 @@ def signatures(shingle: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.nd
         place = ((ordered[starts] - first[whose]) * 256 + band[whose]).astype(np.uint64)
         keys.append(mix(np.add.reduceat(content[order], starts) + mix(place + _SALT[0])))
         owners.append(whose)
-        at.append(band[whose])
+        at.append(2 * band[whose] + step)
         small |= spare <= 0
     few = small[owner]
     return (np.concatenate([*keys, mix(shingle[few] ^ _SALT[2])]), np.concatenate([*owners, owner[few]]),
-            np.concatenate([*at, np.full(few.sum(), -1)]))
+            np.concatenate([*at, np.full(few.sum(), -2)]))
 
 
 def _set_ids(shingle: np.ndarray, size: np.ndarray) -> list[int | None]:
@@ -137,18 +139,19 @@ def shared_signatures(docs: DataFrame, ranges: int) -> DataFrame:
                 continue
             keys, owners, at = signatures(shingle[np.repeat(once, size)], size[once])
             order = np.argsort(keys)
-            keys, owners, at = keys[order], owners[order], at[order].astype(np.int8)
+            # Chance matches are sorted out later, so fewer bits do.
+            keys, owners, at = keys[order], owners[order], at[order].astype(np.int16)
             sets = np.array(ids, object)[once].astype(np.int64)
             for i, part in key_ranges(keys, ranges):
                 used, index = np.unique(owners[part], return_inverse=True)
                 yield pa.RecordBatch.from_pydict({
-                    "range": pa.array([i], pa.int32()), "keys": [squeeze_sorted(keys[part])],
+                    "range": pa.array([i], pa.int32()), "keys": [squeeze_sorted(keys[part] >> np.uint64(16))],
                     "owners": [squeeze(index.astype(np.uint32))], "bands": [squeeze(at[part])],
                     "sets": [sets[used].tobytes()]})
 
     def meet(table: pa.Table) -> pa.Table:
         keys = np.concatenate([unsqueeze_sorted(k) for k in table["keys"].to_pylist()])
-        at = np.concatenate([unsqueeze(b, np.int8) for b in table["bands"].to_pylist()])
+        at = np.concatenate([unsqueeze(b, np.int16) for b in table["bands"].to_pylist()])
         sets = np.concatenate([np.frombuffer(s, np.int64)[unsqueeze(o, np.uint32)] for s, o in
                                zip(table["sets"].to_pylist(), table["owners"].to_pylist())])
         order = np.lexsort((sets, keys))
@@ -159,8 +162,10 @@ def shared_signatures(docs: DataFrame, ranges: int) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         count = np.diff(starts, append=len(keys))
         n, low, high = (np.repeat(x, count) for x in (count, sets[starts], sets[starts + count - 1]))
-        kept = n > 1
-        return pa.table({"signature": keys[kept].view(np.int64), "band": at[kept].astype(np.int32),
+        # Sets meet in the band of the larger one: a match in the next band of all of them adds nothing.
+        own = np.repeat(np.logical_or.reduceat(at % 2 == 0, starts), count)
+        kept = (n > 1) & own
+        return pa.table({"signature": keys[kept].view(np.int64), "band": (at[kept] // 2).astype(np.int32),
                          "set_id": sets[kept], "low": low[kept], "high": high[kept], "n_sets": n[kept]})
 
     sent = docs.mapInArrow(send, "range int, keys binary, owners binary, bands binary, sets binary")
@@ -229,15 +234,16 @@ def _pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataF
     is_common = F.col("n_sets") > COMMON
     spare = F.when(band == own, F.col("spare_own")).when(band == own + 1, F.col("spare_next")).otherwise(0)
     common = shared.where(is_common).groupBy("set_id", "band").agg(F.count("*").alias("n_common"))
-    across = (shared.join(roots.toDF("set_id", "root"), "set_id", "left")
-              .withColumn("root", F.coalesce("root", "set_id")))
-    mixed = (across.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low != high").select("signature"))
-    rows = (across.join(mixed, "signature", "left_semi").join(common, ["set_id", "band"], "left")
-            .join(sets, "set_id")
+    about = (sets.join(roots.toDF("set_id", "root"), "set_id", "left")
+             .select("set_id", "own_band", "spare_own", "spare_next", F.coalesce("root", "set_id").alias("root")))
+    rows = (shared.select("signature", "band", "set_id", "n_sets").join(about, "set_id")
+            .join(common, ["set_id", "band"], "left")
             .withColumn("least", spare - F.coalesce("n_common", F.lit(0)))
             .where(~is_common | (F.col("least") <= 0))
             .select("signature", "band", "set_id", "root", "least"))
+    mixed = (rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low != high").select("signature"))
+    rows = stored(rows.join(mixed, "signature", "left_semi"), "across")
     left, right = (rows.toDF("signature", *(f"{c}_{side}" for c in ("band", "set", "root", "least")))
                    for side in "ab")
     return (left.join(right, "signature").where("set_a < set_b AND root_a != root_b")
