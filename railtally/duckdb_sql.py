@@ -13,8 +13,7 @@ _FOLDERS = [Path(__file__).parent / "operators" / "sql", Path(__file__).parent /
             Path(__file__).parent / "streaming" / "sql"]
 
 # Shared steps in the order later steps may refer to earlier ones.
-SHARED_STEPS = ["stop_events", "station_map", "rail_events", "mart_state", "mart_weekly",
-                "mart_coverage", "trip_stops_steps", "mart_sources", "mart_gain"]
+SHARED_STEPS = ["stop_events", "station_map", "rail_events", "mart_coverage"]
 
 
 def _files() -> dict[str, Path]:

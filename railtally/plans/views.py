@@ -1,17 +1,18 @@
 """Semantic views for ad-hoc questions, and a fixed corpus of named questions over them.
 
 The views rename mart columns to plain words and hold counts and minute totals only, so any
-ratio asked of them is summed first and divided afterwards. The corpus answers a fixed set of
-plain-language questions with Spark SQL over the views; its answers serve as expected values
+ratio asked of them is summed first and divided afterwards. The corpus asks every measure about
+every group in plain language and answers from the views; its answers serve as expected values
 for whoever queries the views.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally import config
 from railtally.plans.model import TimetableModel
 
 
@@ -75,81 +76,74 @@ def view_catalog(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Named questions: (id, category, question, SQL returning one row with a text `answer`).
-# "Rail" means every train group except Bus and Other. {area} is the area parameter.
-QUESTIONS = [
-    ("lookup-ice-on-time", "lookup", "What share of ICE arrivals were on time over the period?",
-     "SELECT CAST(round(100.0 * sum(on_time_arrivals) / sum(arrivals), 1) AS STRING) AS answer "
-     "FROM state_month WHERE train_group = 'ICE'"),
-    ("lookup-area-s-first-month", "lookup",
-     "How punctual was the S-Bahn in {area} in the first month with data?",
-     "SELECT CAST(round(100.0 * sum(on_time_arrivals) / sum(arrivals), 1) AS STRING) AS answer "
-     "FROM state_month WHERE train_group = 'S' AND federal_state = '{area}' "
-     "AND month = (SELECT min(month) FROM state_month)"),
-    ("lookup-re-delay-area", "lookup", "What was the average arrival delay of RE trains in {area}?",
-     "SELECT CAST(round(sum(late_minutes) / sum(arrivals), 1) AS STRING) AS answer "
-     "FROM state_month WHERE train_group = 'RE' AND federal_state = '{area}'"),
-    ("lookup-icec-cancelled", "lookup", "What percentage of IC/EC arrivals were cancelled?",
-     "SELECT CAST(round(100.0 * sum(cancelled_arrivals) / sum(arrivals + cancelled_arrivals), 1) "
-     "AS STRING) AS answer FROM state_month WHERE train_group = 'IC/EC'"),
-    ("rank-state-re-worst", "ranking", "Which state had the least punctual RE trains?",
-     "SELECT answer FROM (SELECT federal_state AS answer, sum(on_time_arrivals) / sum(arrivals) "
-     "AS v FROM state_month WHERE train_group = 'RE' GROUP BY federal_state "
-     "HAVING sum(arrivals) > 0) ORDER BY v, answer LIMIT 1"),
-    ("rank-stations-delay-added", "ranking", "Which station added the most minutes of lateness?",
-     "SELECT answer FROM (SELECT station_name AS answer, sum(running_added_min + "
-     "dwell_added_min) AS v FROM station_delay_gain GROUP BY station_name) "
-     "ORDER BY v DESC, answer LIMIT 1"),
-    ("rank-train-types", "ranking", "Rank the rail train groups by on-time share, best first.",
-     "SELECT concat_ws(', ', transform(array_sort(collect_list(struct(-share AS k, train_group "
-     "AS g))), x -> x.g)) AS answer FROM (SELECT train_group, sum(on_time_arrivals) / "
-     "sum(arrivals) AS share FROM state_month WHERE train_group NOT IN ('Bus', 'Other') "
-     "GROUP BY train_group HAVING sum(arrivals) > 0)"),
-    ("time-re-worst-hour", "time", "At which hour of day are RE trains least punctual?",
-     "SELECT CAST(hour AS STRING) AS answer FROM (SELECT hour, sum(on_time_arrivals) / "
-     "sum(arrivals) AS v FROM state_hour WHERE train_group = 'RE' GROUP BY hour "
-     "HAVING sum(arrivals) > 0) ORDER BY v, hour LIMIT 1"),
-    ("time-s-best-weekday", "time", "On which weekday is the S-Bahn most punctual?",
-     "SELECT CAST(weekday AS STRING) AS answer FROM (SELECT weekday, sum(on_time_arrivals) / "
-     "sum(arrivals) AS v FROM state_hour WHERE train_group = 'S' GROUP BY weekday "
-     "HAVING sum(arrivals) > 0) ORDER BY v DESC, weekday LIMIT 1"),
-    ("time-month-most-cancelled", "time", "Which month had the highest cancelled share of rail?",
-     "SELECT date_format(month, 'yyyy-MM') AS answer FROM (SELECT month, sum(cancelled_arrivals)"
-     " / sum(arrivals + cancelled_arrivals) AS v FROM state_month WHERE train_group NOT IN "
-     "('Bus', 'Other') GROUP BY month HAVING sum(arrivals + cancelled_arrivals) > 0) "
-     "ORDER BY v DESC, month LIMIT 1"),
-    ("compare-ice-re", "comparison", "How do ICE and RE compare in on-time share?",
-     "SELECT concat_ws(', ', collect_list(concat(train_group, ' ', CAST(share AS STRING)))) AS "
-     "answer FROM (SELECT train_group, round(100.0 * sum(on_time_arrivals) / sum(arrivals), 1) "
-     "AS share FROM state_month WHERE train_group IN ('ICE', 'RE') GROUP BY train_group "
-     "ORDER BY train_group)"),
-    ("spread-ice-running", "delay split",
-     "For ICE trips that ended late, what share of the added lateness built up between stations?",
-     "SELECT CAST(round(100.0 * sum(running_added_min) / sum(origin_late_min + running_added_min"
-     " + dwell_added_min), 1) AS STRING) AS answer FROM delay_sources "
-     "WHERE train_group = 'ICE' AND ends_late"),
-    ("spread-delay-starts", "delay split", "At which station do most trains first become late?",
-     "SELECT answer FROM (SELECT station_name AS answer, sum(delay_starts) AS v "
-     "FROM station_delay_gain GROUP BY station_name) ORDER BY v DESC, answer LIMIT 1"),
-    ("spread-ice-end-late", "delay split", "What share of complete ICE trips ended late?",
-     "SELECT CAST(round(100.0 * sum(CASE WHEN ends_late THEN trips END) / sum(trips), 1) "
-     "AS STRING) AS answer FROM delay_sources WHERE train_group = 'ICE'"),
-    ("spread-route-end", "delay split",
-     "What share of stops at the last station of complete trips were six or more minutes late?",
-     "SELECT CAST(round(100.0 * sum(late_stops) / sum(stops), 1) AS STRING) AS answer "
-     "FROM delay_along_route WHERE route_pct = 100"),
+# Shares and averages that can be asked of any view with the columns they use:
+# name, wording, what is summed, what it is divided by, and the factor.
+RATIOS = {
+    "on_time": ("share of arrivals on time in %", "on_time_arrivals", "arrivals", 100),
+    "cancelled": ("share of arrivals cancelled in %", "cancelled_arrivals", "arrivals + cancelled_arrivals", 100),
+    "average_delay": ("average lateness of arrivals in minutes", "late_minutes", "arrivals", 1),
+    "very_late": ("share of arrivals more than an hour late in %", "late_over_60", "arrivals", 100),
+    "ends_late": ("share of complete trips that end late in %", "IF(ends_late, trips, 0)", "trips", 100),
+    "lost_running": ("share of added lateness that builds up between stations in %", "running_added_min",
+                     "origin_late_min + running_added_min + dwell_added_min", 100),
+}
+COUNTS = {
+    "arrivals": ("number of arrivals", "arrivals"),
+    "delay_starts": ("number of trips that first became late", "delay_starts"),
+}
+# What is asked: view, measure, and the column whose values are asked about.
+FACTS = [("state_month", measure, by) for measure in ("on_time", "cancelled", "average_delay", "very_late", "arrivals")
+         for by in ("train_group", "federal_state")] + [
+    ("state_hour", "on_time", "hour"), ("state_hour", "on_time", "weekday"),
+    ("delay_sources", "ends_late", "train_group"), ("delay_sources", "lost_running", "train_group"),
 ]
+RANKED = [("station_month", "on_time", "station_name", "arrivals"),
+          ("station_month", "average_delay", "station_name", "arrivals"),
+          ("station_delay_gain", "delay_starts", "station_name", "measured_stops")]
+
+
+def _measured(view: DataFrame, measure: str, by: str, sample: str | None = None) -> DataFrame:
+    """One value per group: sums first, then one division; groups without a base have none."""
+    if measure in COUNTS:
+        wording, total = COUNTS[measure]
+        value = F.sum(F.expr(total)).cast("double")
+    else:
+        wording, part, base, factor = RATIOS[measure]
+        value = F.round(factor * F.try_divide(F.sum(F.expr(part)), F.sum(F.expr(base))), 1).cast("double")
+    return (view.where(F.col(by).isNotNull()).groupBy(F.col(by).cast("string").alias("group"))
+            .agg(value.alias("value"), F.sum(sample or F.lit(0)).alias("sample"))
+            .where("value IS NOT NULL").withColumn("wording", F.lit(wording)))
+
 
+def question_corpus(spark: SparkSession, views: dict[str, DataFrame], top: int = 5,
+                    min_sample: int = 100) -> DataFrame:
+    """Questions about the views with their answers: question_id, category, question, answer.
 
-def question_corpus(spark: SparkSession, views: dict[str, DataFrame],
-                    area: str = config.DEFAULT_AREA) -> DataFrame:
-    """Answer every named question; one row per question with its answer as text."""
+    Facts ask for one value of one group, comparisons for the best and worst group, and rankings
+    for the `top` stations among those with at least `min_sample` observations.
+    """
     register_views(views)
-    out = None
-    for qid, category, question, sql in QUESTIONS:
-        answer = spark.sql(sql.format(area=area))
-        row = (answer.select(F.lit(qid).alias("question_id"), F.lit(category).alias("category"),
-                             F.lit(question.format(area=area)).alias("question"), "answer")
-               .limit(1))
-        out = row if out is None else out.unionByName(row)
-    return out
+    rows = []
+    for view, measure, by in FACTS:
+        found = _measured(views[view], measure, by)
+        label = by.replace("_", " ")
+        rows.append(found.select(
+            F.concat_ws("/", F.lit(measure), F.lit(by), "group").alias("question_id"), F.lit("fact").alias("category"),
+            F.concat(F.lit("What is the "), "wording", F.lit(f" for {label} "), "group", F.lit("?")).alias("question"),
+            F.col("value").cast("string").alias("answer")))
+        ends = found.agg(F.min(F.struct("value", "group")).alias("low"), F.max(F.struct("value", "group")).alias("high"),
+                         F.first("wording").alias("wording")).where("low IS NOT NULL")
+        rows.append(ends.select(
+            F.lit(f"{measure}/{by}/range").alias("question_id"), F.lit("comparison").alias("category"),
+            F.concat(F.lit(f"Which {label} has the lowest and which the highest "), "wording", F.lit("?")).alias("question"),
+            F.concat_ws(", ", "low.group", "high.group").alias("answer")))
+    for view, measure, by, sample in RANKED:
+        best = (_measured(views[view], measure, by, sample).where(F.col("sample") >= min_sample)
+                .orderBy(F.desc("value"), "group").limit(top))
+        rows.append(best.groupBy("wording").agg(F.array_sort(F.collect_list(F.struct((-F.col("value")).alias("k"), "group")))
+                                                .alias("list")).select(
+            F.lit(f"{measure}/{by}/top").alias("question_id"), F.lit("ranking").alias("category"),
+            F.concat(F.lit(f"Which {top} stations have the highest "), "wording",
+                     F.lit(f", of those with {min_sample} or more observations?")).alias("question"),
+            F.array_join(F.transform("list", lambda x: x["group"]), ", ").alias("answer")))
+    return reduce(DataFrame.unionByName, rows)
