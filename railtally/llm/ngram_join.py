@@ -139,9 +139,9 @@ def shared_signatures(docs: DataFrame, ranges: int) -> DataFrame:
                 continue
             keys, owners, at = signatures(shingle[np.repeat(once, size)], size[once])
             order = np.argsort(keys)
-            # Chance matches are sorted out later, so fewer bits do.
             keys, owners, at = keys[order], owners[order], at[order].astype(np.int16)
             sets = np.array(ids, object)[once].astype(np.int64)
+            # 48 bits do: texts that match by chance are told apart when they are compared.
             for i, part in key_ranges(keys, ranges):
                 used, index = np.unique(owners[part], return_inverse=True)
                 yield pa.RecordBatch.from_pydict({
