@@ -6,9 +6,10 @@ thousands of monthly files; column pruning and filter pushdown still reach the P
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 STOP_COLUMNS = [
     ("id", T.StringType()),
@@ -109,17 +110,16 @@ NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 TIMESTAMP_COLUMNS = [n for n, t in STOP_COLUMNS if isinstance(t, T.TimestampNTZType)]
 
 
-def _file_columns(spark: SparkSession, path: str) -> dict[str, T.DataType]:
-    """Column types as stored. Files with nanosecond timestamps (which Spark cannot read as
-    timestamps) are opened with those columns read as 64-bit integers instead."""
+def stored_stop_history(spark: SparkSession, path: str) -> DataFrame:
+    """Stop files with the columns and types they are stored with. Nanosecond timestamps, which
+    Spark cannot read as timestamps, appear as 64-bit integers."""
     try:
-        schema = spark.read.parquet(path).schema
+        return spark.read.parquet(path)
     except Exception as error:
         if "NANOS" not in str(error).upper():
             raise
         spark.conf.set(NANOS_AS_LONG, "true")
-        schema = spark.read.parquet(path).schema
-    return {f.name: f.dataType for f in schema.fields}
+        return spark.read.parquet(path)
 
 
 def _nanos_to_timestamp(column: str):
@@ -129,20 +129,15 @@ def _nanos_to_timestamp(column: str):
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def read_stop_history(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly stop files with a fixed schema and the name of each row's file as `source_file`.
-
-    Tables that already carry a `source_file` column keep it; plain monthly files get the file
-    name from the scan's hidden `_metadata` column, so one reader serves both layouts. Timestamps
-    stored as nanoseconds are converted to zoneless microsecond timestamps.
-    """
-    stored = _file_columns(spark, path)
-    nanos = [c for c in TIMESTAMP_COLUMNS if isinstance(stored.get(c), T.LongType)]
+def _stop_rows(reader: DataFrameReader | DataStreamReader, path: str,
+               stored: T.StructType) -> DataFrame:
+    types = {f.name: f.dataType for f in stored.fields}
+    nanos = [c for c in TIMESTAMP_COLUMNS if isinstance(types.get(c), T.LongType)]
     fields = [T.StructField(n, T.LongType() if n in nanos else t) for n, t in STOP_COLUMNS]
-    with_file = "source_file" in stored
+    with_file = "source_file" in types
     if with_file:
         fields.append(T.StructField("source_file", T.StringType()))
-    df = spark.read.schema(T.StructType(fields)).parquet(path)
+    df = reader.schema(T.StructType(fields)).parquet(path)
     if not with_file:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
     if nanos:
@@ -151,21 +146,43 @@ def read_stop_history(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def read_stop_history(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly stop files with a fixed schema and the name of each row's file as `source_file`.
+
+    Tables that already carry a `source_file` column keep it; plain monthly files get the file
+    name from the scan's hidden `_metadata` column, so one reader serves both layouts. Timestamps
+    stored as nanoseconds are converted to zoneless microsecond timestamps.
+    """
+    return _stop_rows(spark.read, path, stored_stop_history(spark, path).schema)
+
+
+def stream_stop_history(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """The same rows read as a stream of arriving files. At least one file must be there when the
+    stream starts: its layout tells how to read the others."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _stop_rows(reader, path, stored_stop_history(spark, path).schema)
+
+
 def read_station_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages of the station directory, nested as fetched."""
     return spark.read.schema(PAGE_SCHEMA).parquet(path)
 
 
+PAGE_JSON_SCHEMA = T.StructType([
+    T.StructField("offset", T.LongType()),
+    T.StructField("limit", T.IntegerType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("result", T.ArrayType(STATION)),
+])
+
+
 def read_station_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """The same pages from the directory's JSON responses (one document per file)."""
-    raw = spark.read.option("multiLine", "true").json(path)
+    """The same pages from the directory's JSON responses (one document per file). Fields are
+    matched by name; those the page schema lacks are ignored."""
+    raw = spark.read.schema(PAGE_JSON_SCHEMA).option("multiLine", "true").json(path)
     return raw.select(
-        F.col("offset").cast("bigint").alias("page_offset"),
-        F.col("limit").cast("int").alias("page_limit"),
-        F.col("total").cast("bigint"),
-        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-        F.col("result").cast(T.ArrayType(STATION)).alias("result"),
-    )
+        F.col("offset").alias("page_offset"), F.col("limit").alias("page_limit"), "total",
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "result")
 
 
 STATION_MAP_COLUMNS = ("eva", "station_name", "federal_state", "longitude", "latitude",

@@ -1,9 +1,17 @@
-"""Helpers shared by the streaming jobs."""
+"""Helpers shared by the streaming jobs.
+
+Streams keep the rows of every micro-batch in a partition named after the batch. A batch that is
+repeated after a failure replaces only its own rows, and no batch can overwrite another's, however
+many files a month or a day arrives in.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -21,21 +29,32 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming job failed: {error}")
 
 
+def table_pattern(path: str) -> str:
+    """`path` as a pattern that matches only itself: the streaming file source then takes a table
+    stored as one file as well as one stored as a folder of files."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/{{{name}}}"
+
+
 def write_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     """Overwrite only the partitions present in `df` (idempotent per partition)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def append_with_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append rows tagged with the micro-batch id; readers keep the latest row per key."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+@dataclass
+class BatchRows:
+    """Rows of all micro-batches of a stream, one partition per batch (and `partition_by`)."""
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    partition_by: tuple[str, ...] = ()
 
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                         self.path, "batch_id", *self.partition_by)
 
-def latest_rows(spark, path: str, keys: list[str]) -> DataFrame:
-    """The row with the largest batch id per key from an append-only update log."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    def read(self) -> DataFrame:
+        return (self.spark.read.schema(T.StructType([*self.schema.fields])
+                                       .add("batch_id", T.LongType())).parquet(self.path))

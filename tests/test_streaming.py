@@ -5,7 +5,13 @@ import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from railtally.operators import staging
+from railtally.streaming import feed
+from railtally.streaming import intake as intake_module
+from railtally.streaming.common import table_pattern, write_partitions
 from railtally.streaming.intake import (
     STATE_MONTH_TYPE_COLUMNS,
     GapSessionStream,
@@ -14,7 +20,7 @@ from railtally.streaming.intake import (
     gap_sessions_batch,
     hourly_volume_batch,
 )
-from railtally.sources.tables import STOP_SCHEMA_WITH_FILE
+from railtally.sources.tables import SNAPSHOT_SCHEMA, STOP_SCHEMA_WITH_FILE
 from railtally.operators import marts
 from twins import rows_of_spark
 
@@ -39,28 +45,46 @@ def stop_rows():
     return rows
 
 
-def land(spark, rows, folder, order, start=0):
-    """Write one file per month into the landing folder, in the given order."""
+def land(spark, rows, folder, order, start=0, part=slice(None)):
+    """Write one file per month into the landing folder, in the given order; `part` picks some of
+    the month's rows."""
     os.makedirs(f"{folder}/landing", exist_ok=True)
     for i, month in enumerate(order, start):
-        part = [r for r in rows if r[-1] == f"data-{month}.parquet"]
+        part_rows = [r for r in rows if r[-1] == f"data-{month}.parquet"][part]
         scratch = f"{folder}/scratch/{i:03d}"
-        spark.createDataFrame(part, STOP_SCHEMA_WITH_FILE).coalesce(1).write.parquet(scratch)
+        spark.createDataFrame(part_rows, STOP_SCHEMA_WITH_FILE).coalesce(1).write.parquet(scratch)
         (written,) = glob.glob(f"{scratch}/part-*.parquet")
         os.replace(written, f"{folder}/landing/{i:03d}-data-{month}.parquet")
 
 
-def test_intake_equals_batch_and_survives_restart_and_replay(spark):
+def failing_write(table):
+    """A write that stops the job when it comes to `table`."""
+    def write(df, path, *partition_by):
+        if path.endswith(f"/{table}"):
+            raise OSError("no connection to the storage")
+        write_partitions(df, path, *partition_by)
+    return write
+
+
+def test_intake_equals_batch_with_parts_repeats_and_failures(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="intake-test-")
     rows = stop_rows()
     type_map = spark.createDataFrame(TYPES, "train_type string, train_group string")
     stations = spark.createDataFrame([(f"80000{n}", f"St{n}", "Nord") for n in range(1, 5)], STATIONS)
     intake = MonthIntake(spark, f"{folder}/landing", f"{folder}/out", type_map, stations,
                          area="Nord")
-    land(spark, rows, folder, ["2026-03"])
+    # March comes in two parts that overlap.
+    land(spark, rows, folder, ["2026-03"], part=slice(0, 7))
+    land(spark, rows, folder, ["2026-03"], start=1, part=slice(5, None))
     intake.run(f"{folder}/ckpt")
-    # Restart on the same checkpoint; March arrives again among the new files.
+    # Restart on the same checkpoint; March arrives again among the new files, and the job fails
+    # once at each of several writes.
     land(spark, rows, folder, ["2026-01", "2026-03", "2026-02"], start=10)
+    for table in ("fct_stop_event", "agg_state_month_type", "agg_area_weekly"):
+        with monkeypatch.context() as patch:
+            patch.setattr(intake_module, "write_partitions", failing_write(table))
+            with pytest.raises(StreamingQueryException):
+                intake.run(f"{folder}/ckpt")
     intake.run(f"{folder}/ckpt")
     got = intake.mart("agg_state_month_type", STATE_MONTH_TYPE_COLUMNS)
 
@@ -80,10 +104,68 @@ def test_hourly_volume_and_gap_sessions_equal_batch(spark):
     rows = stop_rows()
     type_map = spark.createDataFrame(TYPES, "train_type string, train_group string")
     land(spark, rows, folder, ["2026-02", "2026-01", "2026-03", "2026-02"])
+    land(spark, rows, folder, ["2026-02", "2026-03"], start=10, part=slice(0, 3))
     raw = spark.createDataFrame(rows, STOP_SCHEMA_WITH_FILE)
-    volume = HourlyVolumeStream(spark, f"{folder}/landing", f"{folder}/out", type_map)
+    volume = HourlyVolumeStream(spark, f"{folder}/landing", f"{folder}/volume", type_map=type_map)
     volume.run(f"{folder}/ckpt-v")
     assert rows_of_spark(volume.result()) == rows_of_spark(hourly_volume_batch(raw, type_map))
-    sessions = GapSessionStream(spark, f"{folder}/landing", f"{folder}/out")
+    sessions = GapSessionStream(spark, f"{folder}/landing", f"{folder}/rides")
     sessions.run(f"{folder}/ckpt-s")
     assert rows_of_spark(sessions.result()) == rows_of_spark(gap_sessions_batch(raw))
+
+
+def test_plain_monthly_files_take_their_month_from_the_file_name(spark):
+    folder = tempfile.mkdtemp(prefix="plain-test-")
+    rows = stop_rows()
+    for month in ("2026-01", "2026-02", "2026-03"):
+        part = spark.createDataFrame([r for r in rows if month in r[-1]], STOP_SCHEMA_WITH_FILE)
+        part.drop("source_file").coalesce(1).write.parquet(f"{folder}/scratch-{month}")
+        (written,) = glob.glob(f"{folder}/scratch-{month}/part-*.parquet")
+        os.makedirs(f"{folder}/landing", exist_ok=True)
+        os.replace(written, f"{folder}/landing/data-{month}.parquet")
+    type_map = spark.createDataFrame(TYPES, "train_type string, train_group string")
+    stations = spark.createDataFrame([("800002", "B", "Nord")], STATIONS)
+    intake = MonthIntake(spark, f"{folder}/landing", f"{folder}/out", type_map, stations,
+                         files_per_batch=3)
+    intake.run(f"{folder}/ckpt")
+    assert spark.read.parquet(f"{folder}/out/fct_stop_event").count() == len(rows)
+
+
+def test_a_snapshot_stored_weeks_late_still_settles_its_stop(spark):
+    folder = tempfile.mkdtemp(prefix="settled-test-")
+    day = dt.datetime(2026, 1, 5, 12)
+
+    def reading(key, planned, fetched, stored, late):
+        return (fetched, stored, f"{fetched}", "1", "A", key, "RE", "1", None, planned,
+                planned + dt.timedelta(minutes=late), None, None, None, None)
+
+    hour, weeks = dt.timedelta(hours=1), dt.timedelta(days=40)
+    files = [
+        [reading("a", day, day + 2 * hour, day + 2 * hour, 9), reading("b", day, day - hour, day, 0)],
+        [reading("c", day + weeks, day + weeks + hour, day + weeks + hour, 3)],
+        [reading("a", day, day + hour, day + weeks, 7), reading("b", day, day + hour, day + weeks, 4)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{folder}/landing/{i}")
+    stream = feed.SettledDelayStream(spark, f"{folder}/landing/*", f"{folder}/out")
+    stream.run(f"{folder}/ckpt")
+    got = {r.stop_key: r.settled_delay_min for r in stream.result().collect()}
+    assert got == {"a": 7, "b": 4, "c": 3}
+
+
+def test_a_run_log_in_two_files_is_one_run(spark):
+    folder = tempfile.mkdtemp(prefix="calls-test-")
+    line = '{"log_file": "run1", "fetched_at": "2026-01-05T12:00:00", "url_path": "/%s", "status": 200}\n'
+    os.makedirs(f"{folder}/landing")
+    for name, paths in (("a", "xy"), ("b", "yz")):
+        with open(f"{folder}/landing/{name}.jsonl", "w") as f:
+            f.writelines(line % p for p in paths)
+    stream = feed.CallLogStream(spark, f"{folder}/landing", f"{folder}/out")
+    stream.run(f"{folder}/ckpt")
+    (run,) = stream.result().collect()
+    assert (run.calls, run.ok_calls) == (3, 3)
+
+
+def test_table_pattern_matches_a_single_file():
+    assert table_pattern("s3://bucket/data/stops.parquet/") == "s3://bucket/data/{stops.parquet}"
