@@ -134,15 +134,16 @@ def hourly_gap_report(raw: DataFrame, factor: float = config.LOW_DATA_FACTOR) ->
         F.count(F.lit(1)).alias("rows"),
         F.count("delay_in_min").alias("with_delay"),
         F.count_if(changed).alias("with_change"))
-    spine = (hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-             .where(F.col("lo").isNotNull())
-             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")))
-    full = spine.join(hourly, "hour", "left").select(
-        "hour", F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.try_divide(F.col("with_delay").cast("double"), F.col("rows").cast("double"))
-        .alias("delay_share"),
-        F.try_divide(F.col("with_change").cast("double"), F.col("rows").cast("double"))
-        .alias("change_share"))
+    # One row per hour of the calendar at most, so a single task can look at each one's successor.
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("hour").over(Window.orderBy("hour"))
+    slots = (hourly.withColumn("last", F.coalesce(following - hour, F.col("hour")))
+             .withColumn("slot", F.explode(F.sequence("hour", "last", hour))))
+    seen = F.col("slot") == F.col("hour")
+    full = slots.select(
+        F.col("slot").alias("hour"), F.when(seen, F.col("rows")).otherwise(0).alias("rows"),
+        F.when(seen, F.col("with_delay") / F.col("rows")).alias("delay_share"),
+        F.when(seen, F.col("with_change") / F.col("rows")).alias("change_share"))
     month = Window.partitionBy(month_start("hour"))
     flagged = full.select(
         "*", F.median("delay_share").over(month).alias("md"),
@@ -161,8 +162,9 @@ def _code_counts(raw: DataFrame, type_map: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def source_profile(raw: DataFrame, type_map: DataFrame) -> DataFrame:
-    """One long report (section, item, value) of every profile measure.
+def source_profile(raw: DataFrame, type_map: DataFrame, stored: DataFrame) -> DataFrame:
+    """One long report (section, item, value) of every profile measure; `stored` has the columns
+    that the files really hold.
 
     Null rates, junk counts and change times without plan are global counts, so they come from
     one aggregate pass over the raw files; the type-code sections share one grouping.
@@ -193,7 +195,6 @@ def source_profile(raw: DataFrame, type_map: DataFrame) -> DataFrame:
                          value.cast("double").alias("value"))
 
     codes = _code_counts(raw, type_map)
-    top = codes.orderBy(F.col("rows").desc(), F.col("code").asc()).limit(40)
     groups = codes.groupBy("train_group").agg(F.sum("rows").alias("rows"))
     share = round_half_up(pct("rows", F.sum("rows").over(Window.partitionBy())), 2)
     parts = [
@@ -201,11 +202,11 @@ def source_profile(raw: DataFrame, type_map: DataFrame) -> DataFrame:
         global_rows,
         section("duplicate_rows", duplicate_keys(raw), F.col("candidate_key"),
                 F.col("duplicate_rows")),
-        section("type_code_rows", top, F.col("code"), F.col("rows")),
+        section("type_code_rows", codes, F.col("code"), F.col("rows")),
         section("type_group_pct", groups.select("train_group", share.alias("pct")),
                 F.col("train_group"), F.col("pct")),
         section("gap_hour_rows", hourly_gap_report(raw), F.col("hour"), F.col("rows")),
-        section("schema_missing", schema_report(raw).where("is_missing"), F.col("column_name"),
+        section("schema_missing", schema_report(stored).where("is_missing"), F.col("column_name"),
                 F.lit(1)),
     ]
     out = parts[0]

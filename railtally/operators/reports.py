@@ -505,16 +505,6 @@ def state_map_values(states: DataFrame, summary: DataFrame) -> DataFrame:
     return names.join(summary, "federal_state", "left")
 
 
-def capped(df: DataFrame, n: int = 200, order: list | None = None) -> DataFrame:
-    """At most `n` rows of `df` (in `order` when given) with a `truncated` flag telling whether
-    more rows exist: n + 1 rows are fetched, the last one only to set the flag."""
-    ordered = df.orderBy(*order) if order else df
-    head = ordered.limit(n + 1).withColumn("_pos", F.monotonically_increasing_id())
-    flagged = head.withColumn("truncated", F.count(F.lit(1)).over(Window.partitionBy()) > n)
-    return (flagged.withColumn("_rank", F.row_number().over(Window.orderBy("_pos")))
-            .where(F.col("_rank") <= n).drop("_pos", "_rank"))
-
-
 def concentration(gains: DataFrame, min_measured: int = config.MIN_STATION_MEASURED,
                   fraction: float = config.TOP_STATION_FRACTION) -> DataFrame:
     """The top fraction of stations by added minutes: their share of added minutes beside their

@@ -3,7 +3,7 @@ SELECT column_name,
                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double'
                      ELSE lower(column_type) END AS data_type,
     false AS is_missing
-FROM (DESCRIBE stop_history) WHERE column_name <> 'source_file'
+FROM (DESCRIBE stop_history)
 UNION ALL
 SELECT e, NULL, true
 FROM unnest(['station_name', 'xml_station_name', 'eva', 'train_number', 'line_number',

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions import month_label
+from railtally.functions import checked_broadcast, month_label
 from railtally.operators import quality, staging, trips
 from railtally.plans.model import TimetableModel
 from railtally.sources import stations
@@ -52,15 +52,34 @@ def build_station_map(m: TimetableModel, out: str, require_complete: bool = True
     return m.spark.read.parquet(f"{out}/station_map")
 
 
+def _read_months(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).withColumn("service_month", F.col("service_month").cast("date"))
+
+
+def write_fact(m: TimetableModel, path: str) -> DataFrame:
+    """Write the stop-event fact partitioned by service_month and return it as written."""
+    _write(m.fact, path, "service_month")
+    return _read_months(m.spark, path).select(*staging.FACT_COLUMNS)
+
+
+def write_trip_stops(m: TimetableModel, path: str) -> DataFrame:
+    """Rebuild trips and write their stops, regrouped so that a month has few and even files."""
+    held: list[DataFrame] = []
+    try:
+        stops = trips.trip_stops(m.fact, hold=held)
+        _write(stops.hint("rebalance", F.col("service_month")), path, "service_month")
+    finally:
+        for df in held:
+            df.unpersist()
+    return _read_months(m.spark, path)
+
+
 def build_trip_marts(m: TimetableModel, out: str) -> DataFrame:
     """Write trip stops once, then the trips and the three trip marts from them."""
-    _write(m.trip_stops, f"{out}/trip_stops", "service_month")
-    stops = (m.spark.read.parquet(f"{out}/trip_stops")
-             .withColumn("service_month", F.col("service_month").cast("date")))
+    stops = write_trip_stops(m, f"{out}/trip_stops")
     decomposed = trips.trip_decomposition(stops)
     _write(decomposed, f"{out}/trip_delay", "service_month")
-    decomposed = m.spark.read.parquet(f"{out}/trip_delay").withColumn(
-        "service_month", F.col("service_month").cast("date"))
+    decomposed = _read_months(m.spark, f"{out}/trip_delay")
     _write(trips.delay_sources(decomposed), f"{out}/agg_delay_sources")
     _write(trips.station_delay_gain(stops, m.station_map), f"{out}/agg_station_delay_gain")
     _write(trips.delay_along_route(stops), f"{out}/agg_delay_along_route")
@@ -71,14 +90,21 @@ def build_trip_marts(m: TimetableModel, out: str) -> DataFrame:
 
 
 class _WrittenModel(TimetableModel):
-    """A model whose fact and station map come from written tables."""
+    """A model in which some tables are given, as written, instead of derived."""
 
-    def __init__(self, base: TimetableModel, fact: DataFrame, station_map: DataFrame):
+    def __init__(self, base: TimetableModel, **written: DataFrame):
         super().__init__(base.spark, base.data_dir, area=base.area)
-        self.__dict__["stop_history"] = base.stop_history
-        self.__dict__["train_type_map"] = base.train_type_map
-        self.__dict__["fact"] = fact
-        self.__dict__["station_map"] = self._dimension(station_map)
+        self.__dict__.update(stop_history=base.stop_history, train_type_map=base.train_type_map,
+                             **written)
+
+
+def written_model(base: TimetableModel, out: str) -> TimetableModel:
+    """The same model with the fact and the trip stops written under `out`, for reports that read
+    them many times."""
+    m = _WrittenModel(base, fact=write_fact(base, f"{out}/fct_stop_event"),
+                      station_map=base.station_map)
+    m.__dict__["trip_stops"] = write_trip_stops(m, f"{out}/trip_stops")
+    return m
 
 
 def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = True,
@@ -88,16 +114,14 @@ def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = Tru
     The fact is written partitioned by service_month; marts are written as zstd Parquet under
     `out/staging`, checked, and copied to `out/published` only when no error check failed (with
     `gate`). The data-quality report, check summary and run status are always written beside
-    them; the run status of the marts built in this run is returned. `stop_history` may name
+    them; the run status of the marts built in this run, which also holds the counts of passed and
+    failed checks, is returned without these. `stop_history` may name
     the monthly stop files (a folder or glob) when they do not sit in `data_dir`.
     """
     base = TimetableModel(spark, data_dir, stop_history=stop_history)
     station_map = build_station_map(base, f"{out}/stations")
-    _write(staging.stop_events(base.classified), f"{out}/fct_stop_event", "service_month")
-    fact = (spark.read.parquet(f"{out}/fct_stop_event")
-            .withColumn("service_month", F.col("service_month").cast("date"))
-            .select(*staging.FACT_COLUMNS))
-    m = _WrittenModel(base, fact, station_map)
+    m = _WrittenModel(base, fact=write_fact(base, f"{out}/fct_stop_event"),
+                      station_map=checked_broadcast(station_map))
     for name in ("dim_station", "dim_train_type", "dim_line", "dim_date", "dim_hour"):
         _write(getattr(m, name), f"{out}/{name}")
     _write(m.hourly_coverage, f"{out}/staging/agg_hourly_coverage")
@@ -122,17 +146,19 @@ def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = Tru
     _write(report, f"{out}/dq_report", compression="snappy")
     report = spark.read.parquet(f"{out}/dq_report")
     _write(quality.check_summary(report), f"{out}/check_summary", compression="snappy")
-    _write(run_status(spark, written, base.staged), f"{out}/run_status", compression="snappy")
+    checks = spark.read.parquet(f"{out}/check_summary").first().asDict()
+    status = run_status(spark, written, base.staged)
+    _write(status.withColumns({name: F.lit(count) for name, count in checks.items()}),
+           f"{out}/run_status", compression="snappy")
+    status = spark.read.parquet(f"{out}/run_status")
     failed = [r[0] for r in report.where(F.col("status") == "fail").select("check_name").collect()]
     if failed and gate:
         # Error checks failed: the marts stay in staging and nothing is published.
-        return spark.read.parquet(f"{out}/run_status")
+        return status.drop(*checks)
     for name in PUBLISHED_MARTS:
         _write(spark.read.parquet(f"{out}/staging/{name}"), f"{out}/published/{name}")
-    published = {n: spark.read.parquet(f"{out}/published/{n}") for n in PUBLISHED_MARTS}
-    _write(run_status(spark, published, base.staged), f"{out}/published/run_status",
-           compression="snappy")
-    return spark.read.parquet(f"{out}/run_status")
+    _write(status, f"{out}/published/run_status", compression="snappy")
+    return status.drop(*checks)
 
 
 def run_status(spark: SparkSession, published: dict[str, DataFrame],

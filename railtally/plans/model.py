@@ -2,9 +2,9 @@
 
 `TimetableModel` only wires operators together. Each property builds a lazy DataFrame once per
 model object; Spark plans and runs it when an action is called, with column pruning and filter
-pushdown reaching the Parquet scans. Three things run when first used: the size checks of the
-broadcast dimensions, and the fact and the trip stops, which are written once and shared by the
-reports that read them.
+pushdown reaching the Parquet scans of the raw stop files. Only the size checks of the broadcast
+dimensions and the range of source months are computed when first used. Reports that need the fact
+many times work on a model of written tables (see plans.build).
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtally import config
 from railtally.functions import checked_broadcast
 from railtally.operators import dims, marts, staging, trips
-from railtally.session import run_folder
 from railtally.sources import stations, tables
 
 
@@ -33,25 +31,17 @@ class TimetableModel:
         self.data_dir = data_dir.rstrip("/")
         self.area = area
         self._stop_path = stop_history
-        self._cached: list[DataFrame] = []
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
-    def _dimension(self, df: DataFrame) -> DataFrame:
-        """A small dimension kept in executor memory and broadcast after a size check."""
-        cached = df.cache()
-        self._cached.append(cached)
-        return checked_broadcast(cached)
-
-    def release(self) -> None:
-        """Drop the dimensions this model keeps in executor memory."""
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
-
     # Inputs ----------------------------------------------------------------------------------
 
+    @cached_property
+    def stored_stops(self) -> DataFrame:
+        """The stop files with the columns and types they are stored with."""
+        return tables.stored_stop_history(self.spark, self._stop_path or self.path("stop_history"))
+
     @cached_property
     def stop_history(self) -> DataFrame:
         return tables.read_stop_history(self.spark, self._stop_path or self.path("stop_history"))
@@ -66,7 +56,7 @@ class TimetableModel:
 
     @cached_property
     def train_type_map(self) -> DataFrame:
-        return self._dimension(tables.read_train_type_map(self.spark, self.path("train_type_map")))
+        return checked_broadcast(tables.read_train_type_map(self.spark, self.path("train_type_map")))
 
     @cached_property
     def feed_snapshots(self) -> DataFrame:
@@ -81,7 +71,7 @@ class TimetableModel:
     @cached_property
     def station_map(self) -> DataFrame:
         """Station code map, marked for broadcast after a size check."""
-        return self._dimension(stations.station_map(self.station_pages, self.state_overrides))
+        return checked_broadcast(stations.station_map(self.station_pages, self.state_overrides))
 
     # Staging and fact -------------------------------------------------------------------------
 
@@ -95,15 +85,8 @@ class TimetableModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The stop-event fact, written once partitioned by service_month to a new folder under
-        the work folder and read back: reports read pruned columns of Parquet instead of
-        re-staging the raw files, and a lost executor recomputes from the written table."""
-        folder = run_folder(self.spark, "stop-event-fact")
-        (staging.stop_events(self.classified).write.mode("errorifexists")
-         .partitionBy("service_month").parquet(folder))
-        return (self.spark.read.parquet(folder)
-                .withColumn("service_month", F.col("service_month").cast("date"))
-                .select(*staging.FACT_COLUMNS))
+        """The stop-event fact."""
+        return staging.stop_events(self.classified)
 
     @cached_property
     def rail_events(self) -> DataFrame:
@@ -161,16 +144,8 @@ class TimetableModel:
 
     @cached_property
     def trip_stops(self) -> DataFrame:
-        """Trip stops, written once to a new folder under the work folder and read back, so the
-        trip marts and reports of this model share one trip rebuild and a short lineage."""
-        folder = run_folder(self.spark, "trip-stops")
-        held: list[DataFrame] = []
-        try:
-            trips.trip_stops(self.fact, hold=held).write.mode("errorifexists").parquet(folder)
-        finally:
-            for df in held:
-                df.unpersist()
-        return self.spark.read.parquet(folder)
+        """Stops of all rebuilt trips."""
+        return trips.trip_stops(self.fact)
 
     @cached_property
     def trips(self) -> DataFrame:

@@ -133,13 +133,6 @@ def test_state_map_values_keep_states_without_data(spark):
     assert got == [("Nord", 80.0), ("Sued", None)]
 
 
-def test_capped_rows_flag_truncation(spark):
-    df = spark.range(5).withColumnRenamed("id", "v")
-    rows = reports.capped(df, 3, order=["v"]).collect()
-    assert [r.v for r in rows] == [0, 1, 2] and all(r.truncated for r in rows)
-    assert not any(r.truncated for r in reports.capped(df, 5, order=["v"]).collect())
-
-
 def test_concentration_reports_minutes_and_stops(spark):
     values = [50, 20, 10, 10, 10] + [0] * 35
     gains = spark.createDataFrame(

@@ -1,6 +1,7 @@
 """Readers and source months on files and rows the tests build."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -8,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from railtally.sources import months, tables
+from railtally.plans import jobs
+from railtally.sources import months, stations, tables
 from railtally.sources.tables import STOP_COLUMNS
 
 
@@ -48,6 +50,30 @@ def test_monthly_files_with_micro_or_nano_timestamps(spark, nanos):
     assert dict(df.dtypes)["arrival_planned_time"] == "timestamp_ntz"
 
 
+def test_schema_report_shows_the_columns_as_stored(spark):
+    folder = tempfile.mkdtemp(prefix="schema-")
+    columns = [n for n, _ in STOP_COLUMNS if n != "delay_in_min"]
+    pq.write_table(pa.table({**{n: ["x"] for n in columns}, "platform": [7]}),
+                   os.path.join(folder, "stop_history.parquet"))
+    got = {r.column_name: (r.data_type, r.is_missing)
+           for r in jobs.schema_report(spark, folder).collect()}
+    assert got["delay_in_min"] == (None, True)
+    assert got["platform"] == ("bigint", False) and got["time"] == ("string", False)
+    assert len(got) == len(STOP_COLUMNS) + 1
+
+
+def test_directory_page_as_json(spark):
+    folder = tempfile.mkdtemp(prefix="pages-")
+    with open(os.path.join(folder, "page.json"), "w") as f:
+        json.dump({"total": 1, "offset": 0, "limit": 100, "result": [{
+            "name": "Alpha", "number": 1, "ifopt": "de:1", "category": 2, "federalState": "Nord",
+            "evaNumbers": [{"isMain": True, "number": 8000001, "geographicCoordinates": {
+                "coordinates": [9.9, 53.5], "type": "Point"}}]}]}, f, indent=1)
+    pages = tables.read_station_pages_json(spark, folder)
+    (code,) = stations.station_eva_map(pages).collect()
+    assert (code.eva, code.station_name, code.federal_state) == ("8000001", "Alpha", "Nord")
+
+
 def test_month_helpers(spark):
     rows = [("data-2026-01.parquet",), ("data-2026-03.parquet",), ("junk.parquet",)]
     stops = spark.createDataFrame(rows, "source_file string")

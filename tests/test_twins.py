@@ -4,11 +4,11 @@ import pytest
 
 from railtally.duckdb_sql import twin_sql
 from railtally.plans import jobs
+from railtally.streaming import jobs as streams
 from twins import diff, duck_connection
 
 TWINS = twin_sql()
-# Streaming queries need files landed first; their twins are checked with the landing helpers.
-BATCH = sorted(name for name in TWINS if hasattr(jobs, name))
+JOBS = {name: getattr(streams if hasattr(streams, name) else jobs, name) for name in sorted(TWINS)}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -17,8 +17,8 @@ def tables(request, data_root):
     return folder, duck_connection(folder)
 
 
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", JOBS)
 def test_job_equals_twin(spark, tables, name):
     folder, con = tables
-    problem = diff(getattr(jobs, name)(spark, folder), con, TWINS[name])
+    problem = diff(JOBS[name](spark, folder), con, TWINS[name])
     assert problem is None, problem
