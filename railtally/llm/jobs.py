@@ -49,7 +49,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a document is junk or abuse, and whether it is kept."""
-    return quality_model.judged_documents(_documents(spark, data_dir))
+    return quality_model.judged_documents(_documents(spark, data_dir),
+                                          labels=quality_model.read_labels(spark, data_dir))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

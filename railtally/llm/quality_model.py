@@ -1,9 +1,13 @@
-"""Tell usable documents from junk and abuse without hand-made labels.
+"""Tell usable documents from junk and abuse with few or no hand-made labels.
 
 Overlapping heuristics vote on every document. Expectation-maximisation estimates how reliable
 each one is and turns every combination of votes into a probability; these labels train a linear
 scorer over hashed words and character shares, which then decides on all documents, also on those
 that no heuristic recognises.
+
+Abuse has other words in every language. Where some documents are labelled, the words that occur
+almost only in toxic ones are learnt from a bounded sample of them, and texts with several of these
+words are unusable whatever the scorer says. Without labels only English insults are known.
 """
 
 from __future__ import annotations
@@ -15,10 +19,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.llm.common import documents, row_slices
+from railtally.llm.shingles import shingle_sets
 from railtally.llm.weak_labels import label_posteriors
 
 # Common English insults and slurs of contempt, as found in public moderation word lists.
@@ -33,6 +39,7 @@ SYMBOLS = "#*$%&|<>"
 _WORD_BUCKETS = 1 << 16
 _SHARES = 12  # features after the hashed words
 _LETTERS = re.compile(r"[^\W\d_]+")
+_ABUSIVE_WORDS = 2  # a single one can be chance
 
 
 def _measures(text: str) -> tuple[list[str], set[str], list[float]]:
@@ -119,29 +126,93 @@ def train(docs: DataFrame, sample_rows: int = 20_000) -> np.ndarray:
                       np.array([bad[v] for v in sample["votes"].to_pylist()]))
 
 
-def scorer(weights: np.ndarray) -> Callable:
-    """A column function: probability that a text is unusable (missing text: that of an empty one)."""
-    weights = weights.astype(np.float32)
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The table `labels` (doc_id, toxic) of a folder, or None if it has none."""
+    try:
+        return spark.read.parquet(f"{data_dir}/labels.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def abusive_words(docs: DataFrame, labels: DataFrame | None, label_rows: int = 20_000,
+                  least_documents: int = 3, least_share: float = 0.8) -> dict[str, float]:
+    """Words of any language that mark toxic documents, with the share of toxic ones among theirs.
+
+    They are learnt from about `label_rows` labelled documents, chosen by a hash of the identifier.
+    A word counts if at least `least_documents` toxic documents have it and they are at least
+    `least_share` of all that do.
+    """
+    if labels is None:
+        return {}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            texts = batch["text"].to_pylist()
+            shingle, size = shingle_sets(texts)
+            sets = np.split(shingle, np.cumsum(size)[:-1])
+            ends = [(int(x.min() >> np.uint64(1)), int(x.max() >> np.uint64(1))) if len(x) else (0, 0) for x in sets]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "toxic": batch["toxic"],
+                "low": pa.array([a for a, _ in ends], pa.int64()), "high": pa.array([b for _, b in ends], pa.int64()),
+                "words": pa.array([sorted(set(_LETTERS.findall(t.lower()))) for t in texts], pa.list_(pa.string()))})
+
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("long").alias("toxic"))
+    part = int(min(1.0, label_rows / max(labels.count(), 1)) * (1 << 30))
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part)
+    known = documents(docs).join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text").mapInArrow(
+        cut, "doc_id long, toxic long, low long, high long, words array<string>")
+    # Near copies have most word sequences in common, so also the first or the last by hash. One of
+    # them is enough: otherwise every word of a text that was copied often would seem to mark it.
+    for end in ("low", "high"):
+        known = known.groupBy(end).agg(F.min_by(F.struct(
+            "doc_id", "toxic", "words", *(["high"] if end == "low" else [])), "doc_id").alias("first")).select("first.*")
+    found = (known.select("toxic", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.sum("toxic").alias("n_toxic"), F.avg("toxic").alias("share"))
+             .where((F.col("n_toxic") >= least_documents) & (F.col("share") >= least_share)))
+    return {r.word: r.share for r in found.collect()}
+
+
+def scorer(weights: np.ndarray, abusive: dict[str, float] | None = None) -> Callable:
+    """A column function: probability that a text is unusable (missing text: that of an empty one).
+
+    Texts with several of the `abusive` words get at least the mean share of toxic documents
+    among those with these words.
+    """
+    weights, abusive = weights.astype(np.float32), abusive or {}
+
+    def abuse(text: str) -> float:
+        shares = [abusive[w] for w in abusive.keys() & set(_LETTERS.findall(text.lower()))] if abusive else []
+        return sum(sorted(shares)) / len(shares) if len(shares) >= _ABUSIVE_WORDS else 0.0
+
+    def judge(text: str) -> float:
+        found = features(text)
+        return max(1 / (1 + np.exp(-float(weights[found].sum()) / len(found) ** 0.5)), abuse(text))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        found = (features(t or "") for t in texts)
-        return pd.Series([1 / (1 + np.exp(-float(weights[f].sum()) / len(f) ** 0.5)) for f in found], dtype=float)
+        return pd.Series([judge(t or "") for t in texts], dtype=float)
 
     return score
 
 
-def judged_documents(docs: DataFrame, threshold: float = 0.5, sample_rows: int = 20_000) -> DataFrame:
+def judged_documents(docs: DataFrame, threshold: float = 0.5, sample_rows: int = 20_000,
+                     labels: DataFrame | None = None) -> DataFrame:
     """One row per document: doc_id, score (probability of being unusable) and kept.
 
-    Missing and empty texts have no words to object to and are kept; repeated rows get equal
-    scores; other columns are ignored; an empty table gives an empty result.
+    `labels` (doc_id, toxic) may cover any part of the documents. Missing and empty texts have no
+    words to object to and are kept; repeated rows get equal scores; other columns are ignored; an
+    empty table gives an empty result.
     """
-    score = scorer(train(docs, sample_rows))
+    score = scorer(train(docs, sample_rows), abusive_words(docs, labels))
     return (documents(docs).select("doc_id", score("text").alias("score"))
             .withColumn("kept", F.col("score") < threshold))
 
 
-def usable_documents(docs: DataFrame, threshold: float = 0.5, sample_rows: int = 20_000) -> DataFrame:
+def usable_documents(docs: DataFrame, threshold: float = 0.5, sample_rows: int = 20_000,
+                     labels: DataFrame | None = None) -> DataFrame:
     """The documents the scorer keeps, with all their columns."""
-    return docs.where(scorer(train(docs, sample_rows))(F.col("text")) < threshold)
+    score = scorer(train(docs, sample_rows), abusive_words(docs, labels))
+    return docs.where(score(F.col("text")) < threshold)

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -192,6 +193,19 @@ def test_quality_model_on_held_out_labels(spark, data_root, nothing):
     assert quality_model.usable_documents(nothing).count() == 0
 
 
+def test_toxic_documents_go_in_every_language(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    held_out = "pmod(xxhash64(doc_id, 1), 3) = 0"
+    judged = quality_model.judged_documents(docs, labels=labels.where(f"NOT {held_out}"))
+    kept = {(r.lang, r.toxic): (r.kept, r.n) for r in judged.join(labels.where(held_out).where("quality = 1"), "doc_id")
+            .join(docs.select("doc_id", "lang"), "doc_id").groupBy("lang", "toxic")
+            .agg(F.count_if("kept").alias("kept"), F.count("*").alias("n")).collect()}
+    assert len(kept) == 8
+    assert all(k <= 0.1 * n for (_, toxic), (k, n) in kept.items() if toxic), kept
+    clean = [x for (_, toxic), x in kept.items() if not toxic]
+    assert sum(k for k, _ in clean) >= 0.97 * sum(n for _, n in clean), kept
+
+
 def test_line_cleaning(docs, nothing, texts):
     expected = []
     for i, t in texts:
