@@ -23,10 +23,10 @@ from railtally.llm.common import row_slices
 LINE, PARAGRAPH = r"[^\n]*\n?", r"(?:[^\n]|\n(?!\s*\n))*(?:\n\s*\n)?"
 
 
-def repeated_units(docs: DataFrame, unit: str = LINE, min_words: int = 8) -> DataFrame:
+def repeated_units(docs: DataFrame, unit: str = LINE) -> DataFrame:
     """Occurrences to remove: doc_id, version (a hash of the text), start and end in code points.
 
-    Units with fewer than `min_words` words are left alone: short lines repeat by chance.
+    Units of any length count, so passages laid out in short lines go as well. Empty ones stay.
     """
     pattern = re.compile(unit)
 
@@ -36,7 +36,7 @@ def repeated_units(docs: DataFrame, unit: str = LINE, min_words: int = 8) -> Dat
             for doc_id, version, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "text"))):
                 for found in pattern.finditer(text):
                     words = found[0].lower().split()
-                    if len(words) >= min_words:
+                    if words:
                         digest = xxhash.xxh3_128_digest(" ".join(words).encode())
                         rows.append((digest, doc_id, version, *found.span()))
             if rows:
@@ -55,7 +55,7 @@ def repeated_units(docs: DataFrame, unit: str = LINE, min_words: int = 8) -> Dat
             .select("doc_id", "version", "start", "end"))
 
 
-def drop_repeated_units(docs: DataFrame, unit: str = LINE, min_words: int = 8) -> DataFrame:
+def drop_repeated_units(docs: DataFrame, unit: str = LINE) -> DataFrame:
     """All documents with repeated units cut out.
 
     Returns doc_id, text (what is left), n_removed and removed (start and end of each removed
@@ -74,7 +74,7 @@ def drop_repeated_units(docs: DataFrame, unit: str = LINE, min_words: int = 8) -
             return "".join(whole[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
         return pd.Series([rest(*pair) for pair in zip(text, removed)], dtype=object)
 
-    spans = (repeated_units(docs, unit, min_words).distinct().groupBy("doc_id", "version")
+    spans = (repeated_units(docs, unit).distinct().groupBy("doc_id", "version")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed")))
     joined = docs.withColumn("version", F.xxhash64("text")).join(spans, ["doc_id", "version"], "left")
     return joined.select("doc_id", F.when(F.col("removed").isNull(), F.col("text"))

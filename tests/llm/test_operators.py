@@ -242,6 +242,13 @@ def test_repeated_lines(spark, nothing):
     assert line_dedup.drop_repeated_units(nothing).count() == 0
 
 
+def test_repeated_short_lines(spark):
+    verse = "Over the hill\n\nand down\n"
+    docs = spark.createDataFrame([(1, "One.\n" + verse), (2, "Two.\n" + verse), (3, "and  DOWN")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_units(docs).collect()}
+    assert found == {1: ("One.\n" + verse, 0), 2: ("Two.\n\n", 2), 3: ("", 1)}
+
+
 def test_schedule_stays_within_one_block():
     parts = mixing.whole_parts({"a": 50, "b": 30, "c": 19, "d": 0.1})
     done = dict.fromkeys(parts, 0)
