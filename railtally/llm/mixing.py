@@ -3,50 +3,49 @@
 Documents of a source are dealt into blocks of about equal text size. A source with weight w may
 place its k-th block no earlier than slot k / w and must place it before slot (k + 1) / w; taking
 the released block with the earliest deadline for each slot keeps every source within one block
-of its target at all times. With weights in whole parts of a period the schedule repeats, so one
-period of bounded length is scheduled and every block finds its slot by arithmetic.
+of its target at all times. Releases and deadlines come from the exact weights over the whole run,
+so no error builds up. The schedule takes one step per block, whatever the number of documents.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1024
+from railtally.llm.common import stored
 
+MAX_SOURCES = 1024
 
-def whole_parts(weights: Mapping, period: int = PERIOD) -> dict:
-    """Weights as whole parts of `period`, at least one each, by largest remainder."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources need a period of at least as many slots")
-    total = sum(weights.values())
-    exact = {s: Fraction(w) / Fraction(total) * (period - len(weights)) for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    spare = period - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:spare]:
-        parts[s] += 1
-    return parts
 
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int]]:
+    """Source, number and slot of every block: of the released blocks, the earliest deadline first.
 
-def schedule(parts: Mapping) -> list:
-    """The source of each slot of one period: of the released blocks, the earliest deadline first."""
-    period = sum(parts.values())
-    waiting = [(0, str(s), s, 0) for s in parts]  # release, name for ties, source, block
+    A source that has run out leaves slots empty if no other block is released.
+    """
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = max(w.denominator for w in exact.values())  # floats have powers of two
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    total = sum(parts.values())
+    waiting = [(0, s, 0) for s in parts if blocks[s]]  # release, source, block
     heapq.heapify(waiting)
-    ready, slots = [], []
-    for slot in range(period):
+    ready, slot = [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, name, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // parts[source]), name, source, block))
-        _, name, source, block = heapq.heappop(ready)
-        slots.append(source)
-        if block + 1 < parts[source]:
-            heapq.heappush(waiting, ((block + 1) * period // parts[source], name, source, block + 1))
-    return slots
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // parts[source]), source, block))
+        _, source, block = heapq.heappop(ready)
+        yield source, block, slot
+        slot += 1
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[source], source, block + 1))
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, columns: list[str] | None = None,
@@ -66,23 +65,26 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, columns: li
         F.struct(*(columns or docs.columns)).alias("row"), F.coalesce("source", F.lit("")).alias("source"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"),
         F.xxhash64("doc_id", "text").alias("at"))
-    sizes = (rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("rows"))
-             .limit(PERIOD + 1).collect())  # whole_parts refuses more sources than slots
-    if not sizes:
+    sizes = stored(rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("rows")), "source-sizes")
+    total, n_rows, n_sources = sizes.agg(F.sum("chars"), F.sum("rows"), F.count("*")).first()
+    if not n_sources:
         return rows.select("row", "source", *(F.lit(0).cast("long").alias(c) for c in ("block", "slot", "place")))
-    total = sum(s.chars for s in sizes) or 1
-    share = {s.source: max(s.chars / total, 1e-9) ** flatten for s in sizes}
-    parts = whole_parts({s: (weights or {}).get(s, w) for s, w in share.items()})
-    slots, seen = [], dict.fromkeys(parts, 0)
-    for slot, source in enumerate(schedule(parts)):
-        slots.append((source, seen[source], slot, parts[source]))
-        seen[source] += 1
-    period = docs.sparkSession.createDataFrame(slots, "source string, turn long, first_slot long, parts long")
-    parts_of = period.select("source", "parts").distinct()
+    if n_sources > MAX_SOURCES:
+        raise ValueError(f"{n_sources} sources are more than {MAX_SOURCES}")
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chars = {s: n for b in batches for s, n in zip(b["source"].to_pylist(), b["chars"].to_pylist())}
+        share = {s: (weights or {}).get(s, max(n / (total or 1), 1e-9) ** flatten) for s, n in chars.items()}
+        slots = schedule(share, {s: n // block_chars + 1 for s, n in chars.items()}) if chars else iter(())
+        while some := list(islice(slots, 50_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*some), (pa.string(), pa.int64(), pa.int64()))], names=["source", "block", "slot"])
+
+    slots = stored(sizes.coalesce(1).mapInArrow(plan, "source string, block long, slot long"), "schedule")
 
     # Documents of a source come in a fixed shuffled order. Its sizes are first summed in small
     # buckets of that order, so that many tasks number a source with most of the documents.
-    buckets = max(1, -(-sum(s.rows for s in sizes) // rows_per_bucket))
+    buckets = max(1, -(-n_rows // rows_per_bucket))
     rows = rows.withColumn("bucket", F.pmod("at", F.lit(buckets)))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("source", "bucket").agg(F.sum("chars").alias("chars"))
@@ -93,13 +95,7 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, columns: li
               .join(starts, ["source", "bucket"])
               .withColumn("place", F.col("start") + F.col("passed"))
               .withColumn("block", F.floor(F.col("place") / block_chars)))
-    # The schedule has one row per slot of the period: small enough to send to every task.
-    return (placed.join(F.broadcast(parts_of), "source")
-            .withColumn("turn", F.col("block") % F.col("parts"))
-            .join(F.broadcast(period.drop("parts")), ["source", "turn"])
-            .select("row", "source", "block",
-                    (F.floor(F.col("block") / F.col("parts")) * PERIOD + F.col("first_slot")).alias("slot"),
-                    "place"))
+    return placed.join(slots, ["source", "block"]).select("row", "source", "block", "slot", "place")
 
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:

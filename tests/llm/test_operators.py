@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -249,13 +250,22 @@ def test_repeated_short_lines(spark):
     assert found == {1: ("One.\n" + verse, 0), 2: ("Two.\n\n", 2), 3: ("", 1)}
 
 
-def test_schedule_stays_within_one_block():
-    parts = mixing.whole_parts({"a": 50, "b": 30, "c": 19, "d": 0.1})
-    done = dict.fromkeys(parts, 0)
-    for slot, source in enumerate(mixing.schedule(parts), 1):
+@pytest.mark.parametrize("weights", [{"a": 50, "b": 30, "c": 19, "d": 0.1},
+                                     {"big": 0.9} | {f"s{i}": 0.1 / 19 for i in range(19)}])
+def test_schedule_stays_within_one_block(weights):
+    total, length = sum(weights.values()), 5000
+    slots = mixing.schedule(weights, {s: int(length * w / total) + 2 for s, w in weights.items()})
+    done = dict.fromkeys(weights, 0)
+    for at, (source, block, slot) in enumerate(itertools.islice(slots, length)):
+        assert slot == at and block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - slot * p / mixing.PERIOD) < 1 for s, p in parts.items())
-    assert done == parts
+        assert all(abs(done[s] - (slot + 1) * w / total) < 1 + 1e-9 for s, w in weights.items())
+
+
+def test_schedule_goes_on_when_a_source_runs_out():
+    slots = list(mixing.schedule({"a": 3, "b": 1}, {"a": 2, "b": 50}))
+    assert len(slots) == 52 and len({slot for *_, slot in slots}) == 52
+    assert all(4 * block <= slot < 4 * block + 4 for source, block, slot in slots if source == "b")
 
 
 def test_mix_keeps_every_document(docs, nothing, texts):
