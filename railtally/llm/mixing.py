@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from railtally.llm.common import stored
 
-MAX_SOURCES = 1024
-
 
 def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int]]:
     """Source, number and slot of every block: of the released blocks, the earliest deadline first.
@@ -69,8 +67,6 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, columns: li
     total, n_rows, n_sources = sizes.agg(F.sum("chars"), F.sum("rows"), F.count("*")).first()
     if not n_sources:
         return rows.select("row", "source", *(F.lit(0).cast("long").alias(c) for c in ("block", "slot", "place")))
-    if n_sources > MAX_SOURCES:
-        raise ValueError(f"{n_sources} sources are more than {MAX_SOURCES}")
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chars = {s: n for b in batches for s, n in zip(b["source"].to_pylist(), b["chars"].to_pylist())}

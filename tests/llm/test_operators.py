@@ -274,6 +274,13 @@ def test_mix_keeps_every_document(docs, nothing, texts):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+def test_mix_takes_any_number_of_sources(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'some text' AS text", "concat('site', id % 1500) AS source")
+    mixed = mixing.mix(docs, columns=["doc_id"]).select("row.doc_id", "source", "slot").collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(3000))
+    assert len({(r.source, r.slot) for r in mixed}) == len({r.slot for r in mixed}) == 1500
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     totals = token_counts.TokenTotals(spark, str(tmp_path / "totals"))
     assert totals.totals().count() == 0
