@@ -195,6 +195,11 @@ def similar_groups(docs: DataFrame, signatures_per_task: int = 2_000_000) -> Dat
     with equal sets, and alone their component_id is null. Repeated rows are similar to each
     other. Other columns are ignored. An empty table gives an empty result.
     """
+    return _grouped_versions(docs, signatures_per_task).drop("version")
+
+
+def _grouped_versions(docs: DataFrame, signatures_per_task: int = 2_000_000) -> DataFrame:
+    """The rows of `similar_groups` with the version (a hash of the text) of each."""
     docs = documents(docs)
     described = stored(describe_sets(docs), "shingle-sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
@@ -221,7 +226,7 @@ def similar_groups(docs: DataFrame, signatures_per_task: int = 2_000_000) -> Dat
         "group", F.coalesce("root", "set_id"))
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -254,6 +259,9 @@ def _pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataF
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each group of similar ones, the one with the smallest identifier, with all
-    its columns. Documents without an identifier stay."""
-    later = similar_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("later_id"))
-    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
+    its columns. Documents without an identifier stay, and so do other texts under the identifier
+    of a removed one."""
+    later = _grouped_versions(docs).where("doc_id != component_id").select(
+        F.col("doc_id").alias("later_id"), F.col("version").alias("later_version"))
+    version = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    return docs.join(later, (docs["doc_id"] == later["later_id"]) & (version == later["later_version"]), "left_anti")

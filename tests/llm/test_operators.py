@@ -87,6 +87,12 @@ def test_similar_groups(docs, nothing, texts):
     assert ngram_join.distinct_documents(nothing).count() == 0
 
 
+def test_other_text_under_a_removed_identifier_stays(spark):
+    text, other = (sentence(random.Random(seed), 60) for seed in (7, 8))
+    docs = spark.createDataFrame([(1, text), (2, text + " End."), (2, other)], "doc_id long, text string")
+    assert rows(ngram_join.distinct_documents(docs)) == sorted([(1, text), (2, other)], key=repr)
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(1)
     for size in (1, 2, 3, 5, 8, 13, 40, 300):
