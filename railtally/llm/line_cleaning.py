@@ -26,6 +26,10 @@ BOILERPLATE = [
 ]
 # A closing mark, possibly followed by quotes or brackets.
 _SENTENCE_END = r"[.!?:;…][\"'»”’)\]]*\s*$"
+# The marks of other scripts; Thai and Lao have none. Apart, as most lines need only the quick search.
+_OTHER_SENTENCE_END = (
+    r"(?:[\u0589\u061B\u061F\u06D4\u0964\u0965\u0F0D\u0F0E\u104A\u104B\u1362\u1367\u1368\u17D4\u17D5\u3002\uFF01\uFF0E"
+    r"\uFF1A\uFF1B\uFF1F\uFF61.!?:;…][\"'»”’)\]\u300D\u300F\uFF09]*|[\u0E00-\u0EFF])\s*$")
 
 
 def _chars(text: Column) -> Column:
@@ -47,7 +51,8 @@ def failing_line(line: Column, min_words: int = 4) -> Column:
     Lines of fewer than `min_words` words may lack punctuation: they are often headings.
     """
     words = _count(F.trim(line), " \t") + 1
-    return ((words >= min_words) & (~line.rlike(_SENTENCE_END) | (F.upper(line) == line))
+    shouting = (F.upper(line) == line) & (F.lower(line) != line)  # many scripts have no capitals
+    return ((words >= min_words) & (~(line.rlike(_SENTENCE_END) | line.rlike(_OTHER_SENTENCE_END)) | shouting)
             | (_count(line, "|»•") >= 3)
             | (_count(line, SYMBOLS) * 10 > words * 2))
 

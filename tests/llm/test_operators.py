@@ -238,6 +238,15 @@ def test_failing_lines_go(spark):
     assert row.clean_text == f"{good}\n{other}" and row.kept
 
 
+@pytest.mark.parametrize("line", [
+    "هل تعرف أين تقع المكتبة الجديدة في المدينة؟", "האם אתה יודע איפה נמצאת הספרייה החדשה בעיר?",
+    "क्या आप जानते हैं कि नया पुस्तकालय शहर में है।", "새 도서관이 도시의 어디에 있는지 알고 있습니까?"])
+def test_scripts_without_capitals_stay(spark, line):
+    text = f"{line}\n{line[::-1].strip('؟?।')}."
+    row = line_cleaning.line_metrics(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.clean_text == text and row.kept
+
+
 def test_repeated_lines(spark, nothing):
     line = "one two three four five six seven eight nine\n"
     docs = spark.createDataFrame([(2, "Start.\n" + line + "end"), (1, line.upper() + line), (3, None), (None, line)],
