@@ -24,6 +24,7 @@ BOILERPLATE = [
     "gnu general public license", "licensed under", "log in", "privacy policy", "read more",
     "sign up", "subscribe to", "terms of service", "terms of use",
 ]
+_NOTICE = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
 # A closing mark, possibly followed by quotes or brackets.
 _SENTENCE_END = r"[.!?:;…][\"'»”’)\]]*\s*$"
 # The marks of other scripts; Thai and Lao have none. Apart, as most lines need only the quick search.
@@ -45,6 +46,12 @@ def _has_notice(lower: Column) -> Column:
     return reduce(or_, (F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE))
 
 
+def _is_notice(lower: Column) -> Column:
+    """Whether stock phrases make up at least a fifth of a line's words."""
+    phrases = F.array_join(F.regexp_extract_all(lower, F.lit(_NOTICE), F.lit(0)), " ")
+    return (phrases != "") & (5 * (_count(phrases, " ") + 1) >= _count(F.trim(lower), " \t") + 1)
+
+
 def failing_line(line: Column, min_words: int = 4) -> Column:
     """Whether a line is unfinished, a menu, or mostly symbols or shouting.
 
@@ -61,7 +68,7 @@ def clean_lines(text: Column, lower: Column) -> Column:
     """The lines of a text that pass every rule. `lower` is the text in lower case: lines are only
     searched for notices if the text has one somewhere."""
     passing = F.filter(F.split(text, "\n"), lambda s: (_chars(s) == 0) | ~failing_line(s))
-    return F.when(_has_notice(lower), F.filter(passing, lambda s: ~_has_notice(F.lower(s)))).otherwise(passing)
+    return F.when(_has_notice(lower), F.filter(passing, lambda s: ~_is_notice(F.lower(s)))).otherwise(passing)
 
 
 def _windows(hashes: Column) -> Column:

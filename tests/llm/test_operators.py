@@ -238,6 +238,14 @@ def test_failing_lines_go(spark):
     assert row.clean_text == f"{good}\n{other}" and row.kept
 
 
+def test_phrases_inside_running_text_stay(spark):
+    text = ("The catalog includes maps.\nRumours spread more slowly here.\nVisitors who come by train can log in at the "
+            "desk near the gate, where the staff will hand them a map and a key for the lockers.")
+    docs = spark.createDataFrame([(1, text + "\nPlease log in to read on.")], "doc_id long, text string")
+    row = line_cleaning.line_metrics(docs).first()
+    assert row.clean_text == text and row.kept
+
+
 @pytest.mark.parametrize("line", [
     "هل تعرف أين تقع المكتبة الجديدة في المدينة؟", "האם אתה יודע איפה נמצאת הספרייה החדשה בעיר?",
     "क्या आप जानते हैं कि नया पुस्तकालय शहर में है।", "새 도서관이 도시의 어디에 있는지 알고 있습니까?"])
