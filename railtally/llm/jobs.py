@@ -1,7 +1,7 @@
 """The document operators applied to a folder of tables.
 
-Every job takes (spark, data_dir), reads `documents.parquet` there (doc_id, text, lang, source)
-and returns one row per document or piece, with digests in place of long results.
+Every job takes (spark, data_dir) and reads `documents.parquet` there (doc_id, text, lang, source), or
+`embeddings.parquet` for clusters of vectors. Digests stand in place of long results.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.llm import (exact_dedup, line_cleaning, line_dedup, mixing, ngram_join, packing, passage_dedup, pii,
-                           quality_model, token_counts, tokens)
+from railtally.llm import (clustering, exact_dedup, filter_audit, line_cleaning, line_dedup, mixing, ngram_join,
+                           packing, passage_dedup, pii, quality_model, token_counts, token_files, tokens)
 from railtally.session import run_folder
 
 
@@ -87,3 +87,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", lost.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all token ids to compressed files and tell per document what the files hold."""
+    folder = run_folder(spark, "token-files")
+    token_files.write_token_files(_documents(spark, data_dir), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of embedding vectors: each vector's cluster and distance to its centroid."""
+    return clustering.describe_clusters(*clustering.cluster_vectors(
+        spark.read.parquet(f"{data_dir}/embeddings.parquet")))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes per language, in each of the 120 orders of applying them."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit_orders(filter_audit.failure_counts(_documents(spark, data_dir), labels))

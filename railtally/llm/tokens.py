@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 # Punctuation that always forms a token of its own after a word (no apostrophe: "'s" is a token).
-_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def default_vocabulary() -> str:
@@ -19,7 +19,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE_FILE)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies: printable bytes stand for
     themselves, the others take the code points from 256 on, in order."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -39,13 +39,13 @@ class WordIds(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(_PUNCTUATION)
+        core = word.rstrip(PUNCTUATION)
         if "<|" in word or "Σ" in word:  # special tokens; a letter whose lower case depends on context
             ids = self._encode(word)
-        elif core != word and core[-1:].isalnum():
+        elif core != word and core[-1:].lower()[-1:].isalnum():  # "İ" ends in a mark in lower case
             ids = self[core] + self[word[len(core):]]
         elif word != (lower := word.lower()):
             ids = self[lower]
