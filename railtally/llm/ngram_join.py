@@ -8,8 +8,9 @@ part, hashed as a whole, is a signature, and similar sets share signatures.
 Equal signatures only suggest similarity. Each set is first compared with the one it shares most
 signatures with, which joins groups of near copies without comparing all of their pairs. Only
 sets that share a signature but ended in different groups are then compared in pairs. Signatures
-shared by many sets (a common passage) need no pairs at all unless they make up almost all of a
-set: parts of two similar sets agree so often that they must also share a rare signature.
+shared by many sets (a common passage) need no pairs: parts of two similar sets agree so often that
+they must also share a rare signature. Sets that consist of common passages for the most part are
+the exception. They are paired by their rarest shingles, of which similar sets share some.
 """
 
 from __future__ import annotations
@@ -214,12 +215,16 @@ def _grouped_versions(docs: DataFrame, signatures_per_task: int = 2_000_000) ->
     texts = stored(docs.withColumn("version", F.xxhash64("text")).join(wanted, ["doc_id", "version"])
                    .select("set_id", "text").dropDuplicates(["set_id"]), "candidates")
 
-    ends = shared.select("set_id", F.explode(F.array("low", "high")).alias("other")).where("set_id != other")
-    best = (ends.groupBy("set_id", "other").count().groupBy("set_id")
-            .agg(F.max_by("other", F.struct("count", "other")).alias("other")))
-    near = stored(_verified(best.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
-                            .distinct(), texts), "links")
-    far = _verified(_pairs_across(shared, sets, components(near)), texts)
+    shared = _with_spare(shared, sets)
+    made_up = shared.where(f"n_sets > {COMMON} AND least <= 0").select("set_id").distinct()
+    rare = stored(_rarest_shingles(texts.join(made_up, "set_id")), "rare-keys")
+
+    ends = shared.select("set_id", F.explode(F.array("low", "high")).alias("other"))
+    # Of the sets with one key, the one with the fewest words of its own is closest to all others.
+    centres = rare.join(rare.groupBy("key").agg(F.min(F.struct("n_own", "set_id")).alias("centre")), "key")
+    near = stored(_verified(_most_shared(ends).unionByName(_most_shared(
+        centres.select("set_id", F.col("centre.set_id").alias("other")))).distinct(), texts), "links")
+    far = _verified(_pairs_across(shared, rare, components(near)), texts)
     roots = components(near.unionByName(far))
 
     grouped = described.join(roots, described["set_id"] == roots["node"], "left").withColumn(
@@ -229,32 +234,115 @@ def _grouped_versions(docs: DataFrame, signatures_per_task: int = 2_000_000) ->
         "doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _pairs_across(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups that share enough signatures to be similar.
+def _with_spare(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add `least`: how many rare signatures a set has in common with any similar set of the band.
 
-    A similar pair has at least `spare` non-empty parts in common. A set with fewer common
-    signatures than that must share a rare one with it, so its common signatures are left out.
+    A similar pair has at least `spare` non-empty parts in common, and no more common signatures
+    among them than either set has.
     """
     band, own = F.col("band"), F.col("own_band")
-    is_common = F.col("n_sets") > COMMON
     spare = F.when(band == own, F.col("spare_own")).when(band == own + 1, F.col("spare_next")).otherwise(0)
-    common = shared.where(is_common).groupBy("set_id", "band").agg(F.count("*").alias("n_common"))
-    about = (sets.join(roots.toDF("set_id", "root"), "set_id", "left")
-             .select("set_id", "own_band", "spare_own", "spare_next", F.coalesce("root", "set_id").alias("root")))
-    rows = (shared.select("signature", "band", "set_id", "n_sets").join(about, "set_id")
-            .join(common, ["set_id", "band"], "left")
-            .withColumn("least", spare - F.coalesce("n_common", F.lit(0)))
-            .where(~is_common | (F.col("least") <= 0))
-            .select("signature", "band", "set_id", "root", "least"))
-    mixed = (rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low != high").select("signature"))
-    rows = stored(rows.join(mixed, "signature", "left_semi"), "across")
-    left, right = (rows.toDF("signature", *(f"{c}_{side}" for c in ("band", "set", "root", "least")))
-                   for side in "ab")
-    return (left.join(right, "signature").where("set_a < set_b AND root_a != root_b")
-            .groupBy("set_a", "set_b", "band_a")
-            .agg(F.count("*").alias("n"), F.first(F.greatest("least_a", "least_b")).alias("least"))
-            .where("n >= least").select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+    common = shared.where(F.col("n_sets") > COMMON).groupBy("set_id", "band").agg(F.count("*").alias("n_common"))
+    return stored(shared.join(sets, "set_id").join(common, ["set_id", "band"], "left").select(
+        *shared.columns, (spare - F.coalesce("n_common", F.lit(0))).alias("least")), "signatures")
+
+
+def _most_shared(shares: DataFrame) -> DataFrame:
+    """Each set (set_id) with the one that it shares most with (other), as pairs (a, b)."""
+    best = (shares.where("set_id != other").groupBy("set_id", "other").count().groupBy("set_id")
+            .agg(F.max_by("other", F.struct("count", "other")).alias("other")))
+    return best.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+
+
+def _pairs_across(shared: DataFrame, rare: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups that share enough to be similar.
+
+    A set that needs rare signatures in common with a similar one (see `_with_spare`) is paired by
+    these. Two sets that do not are made up of common passages and meet by their rarest shingles.
+    """
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+
+    left, right = _sides(grouped(shared.where(F.col("n_sets") <= COMMON)), "signature", "band", "least")
+    by_parts = (left.join(right, "signature").where("set_a < set_b AND root_a != root_b")
+                .groupBy("set_a", "set_b", "band_a")
+                .agg(F.count("*").alias("n"), F.first(F.greatest("least_a", "least_b")).alias("least"))
+                .where("n >= least").select("set_a", "set_b"))
+    left, right = _sides(grouped(rare), "key", "rest", "size")
+    # From the first shingle that two sets share on, enough must be left for them to be similar.
+    enough = (F.least("rest_a", "rest_b") * (SIMILARITY.numerator + SIMILARITY.denominator)
+              >= (F.col("size_a") + F.col("size_b")) * SIMILARITY.numerator)
+    by_shingles = (left.join(right, "key").where(F.expr("set_a < set_b AND root_a != root_b") & enough)
+                   .select("set_a", "set_b"))
+    return by_parts.unionByName(by_shingles).distinct().toDF("a", "b")
+
+
+def _sides(rows: DataFrame, key: str, *others: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join by `key` of the rows whose key occurs in more than one group."""
+    mixed = (rows.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low != high").select(key))
+    rows = stored(rows.join(mixed, key, "left_semi").select(key, "set_id", "root", *others), "across")
+    left, right = (rows.toDF(key, *(f"{c}_{side}" for c in ("set", "root", *others))) for side in "ab")
+    return left, right
+
+
+@lru_cache(maxsize=1)
+def _size_classes(largest: int = 1 << 40) -> np.ndarray:
+    """Smallest set size of each class; sizes of one class differ by three per cent at most."""
+    starts = [1]
+    while starts[-1] <= largest:
+        starts.append(max(starts[-1] + 1, starts[-1] * 103 // 100))
+    return np.array(starts)
+
+
+def _least_common(size: int, other: int) -> int:
+    """How many shingles two similar sets of these sizes share at least."""
+    return -(-(size + other) * SIMILARITY.numerator // (SIMILARITY.numerator + SIMILARITY.denominator))
+
+
+def rare_keys(shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set, each with the number of shingles from its own on, for a set whose shingles come in order of their frequency, such that similar sets share one.
+
+    If two sets must share c shingles, they share one of the rarest (size - c + 1) of each. How many
+    that are depends on both sizes, so there are keys for every class of sizes that a similar set can
+    have. A set that has a common passage but less in common than similar sets need has keys from its
+    own words only.
+    """
+    starts, n = _size_classes(), len(shingle)
+    smallest = -(-n * SIMILARITY.numerator // SIMILARITY.denominator)
+    largest = n * SIMILARITY.denominator // SIMILARITY.numerator
+    own, first, last = (int(np.searchsorted(starts, x, side="right")) - 1 for x in (n, smallest, largest))
+    keys, rest = [], []
+    for other in range(first, last + 1):
+        count = n - _least_common(n, max(int(starts[other]), smallest)) + 1
+        pair = np.uint64(min(own, other) << 16 | max(own, other))
+        keys.append(mix(shingle[:count] ^ mix(np.array([pair]) + _SALT[0])))
+        rest.append(n - np.arange(count))
+    return np.concatenate(keys), np.concatenate(rest)
+
+
+def _rarest_shingles(texts: DataFrame) -> DataFrame:
+    """The `rare_keys` of each set (set_id, text): set_id, key, how many shingles
+    it has from the key's on (rest), in all (size) and of its own (n_own)."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, max_bytes=BLOCK_BYTES):
+            shingle, size = shingle_sets(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_pydict({"set_id": np.repeat(batch["set_id"].to_numpy(), size),
+                                              "shingle": shingle.view(np.int64)})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for set_id, ordered in zip(batch["set_id"].to_pylist(), batch["ordered"]):
+                keys, rest = rare_keys(ordered.values.field("shingle").to_numpy().view(np.uint64))
+                n_own = int((ordered.values.field("count").to_numpy() == 1).sum())
+                yield pa.RecordBatch.from_pydict({"set_id": np.full(len(keys), set_id), "key": keys.view(np.int64),
+                                                  "rest": rest, "size": np.full(len(keys), len(ordered)),
+                                                  "n_own": np.full(len(keys), n_own)})
+
+    shingles = stored(texts.select("set_id", "text").mapInArrow(spread, "set_id long, shingle long"), "shingles")
+    ordered = (shingles.join(shingles.groupBy("shingle").count(), "shingle").groupBy("set_id")
+               .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered")))
+    return ordered.mapInArrow(choose, "set_id long, key long, rest long, size long, n_own long")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -56,6 +56,10 @@ def rows(frame):
     return sorted((tuple(r) for r in frame.collect()), key=repr)
 
 
+def rows_of(frame, *columns):
+    return sorted(tuple(r) for r in frame.select(*columns).collect())
+
+
 def test_exact_duplicates(docs, nothing, texts):
     groups = collections.defaultdict(list)
     for i, t in texts:
@@ -105,6 +109,42 @@ def test_similar_sets_share_a_signature():
                 assert set(keys[owners == 0].tolist()) & set(keys[owners == 1].tolist())
 
 
+def test_similar_sets_share_a_rare_key():
+    rng = np.random.default_rng(3)
+    found = 0
+    for _ in range(3000):
+        whole = rng.permutation(2 * (size := int(rng.integers(1, 120)))).astype(np.uint64)
+        a, b = whole[:size], whole[int(rng.integers(0, size // 6 + 1)):][:int(size * rng.uniform(0.7, 1.4)) + 1]
+        if ngram_join.similar(a, b):
+            found += 1
+            left, right = (dict(zip(*(x.tolist() for x in ngram_join.rare_keys(np.sort(s))))) for s in (a, b))
+            rest = max(min(left[key], right[key]) for key in set(left) & set(right))
+            assert 7 * rest >= 3 * (len(a) + len(b))
+    assert found > 500
+
+
+def test_variants_of_one_text(spark):
+    """Many versions of one text, more or less rewritten, and others that only quote most of it."""
+    rng = random.Random(11)
+    base = sentence(rng, 80).split()
+    rows = []
+    for i in range(150):
+        words = base[:rng.choice((80, 80, 60))]
+        for _ in range(i % 6):
+            words[rng.randrange(len(words))] = "x%d" % rng.randrange(10**6)
+        rows.append((i, " ".join(words + ([] if i % 3 else sentence(rng, 14).split()))))
+    sets = [frozenset(zip(*(t.lower().split()[i:] for i in range(5)))) for _, t in rows]
+    root = list(range(len(rows)))
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert 10 < len(set(root)) < 140
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = ngram_join.similar_groups(docs)
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(root))
+
+
 def test_components(spark):
     rng = random.Random(2)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(400, 460)]
