@@ -72,8 +72,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts without the lines that an earlier document has, and where those lines were."""
-    return line_dedup.drop_repeated_units(_documents(spark, data_dir))
+    """Texts without the sentences and lines that an earlier document has, and where those were.
+
+    Fewer than 20 words in a row stay: short phrases recur in texts that have nothing in common.
+    """
+    return line_dedup.drop_repeated_units(_documents(spark, data_dir), unit=line_dedup.SENTENCE, min_words=20)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -313,6 +313,37 @@ def test_repeated_short_lines(spark):
     assert found == {1: ("One.\n" + verse, 0), 2: ("Two.\n\n", 2), 3: ("", 1)}
 
 
+def test_repeated_sentences_equal_plain_python(spark, docs, texts):
+    """Runs of repeated sentences, found one document after the other."""
+    rng = random.Random(6)
+    pool = [sentence(rng, rng.randint(1, 15)) for _ in range(60)]
+    rows = [(i, "".join(rng.choice(pool) + rng.choice((" ", "\n", "\n\n", "")) for _ in range(rng.randint(0, 12))))
+            for i in range(80)]
+    rows += [(80, "e.g. this: 3.5 is no end. " * 40), (81, "x" * 9_000_000 + ". " + pool[0] + " " + pool[1])]
+    seen, expected = set(), {}
+    for i, text in rows:
+        units = [m for m in re.finditer(r".*?(?:[.!?](?=\s|$)\s*|\n\s*|$)", text, re.S) if m[0].strip()]
+        runs, end = [], None
+        for m in units:
+            key = " ".join(m[0].lower().split())
+            if key in seen:
+                if end != m.start():
+                    runs.append([])
+                runs[-1].append(m)
+                end = m.end()
+            seen.add(key)
+        expected[i] = [m.span() for run in runs if sum(len(m[0].split()) for m in run) >= 20 for m in run]
+    assert sum(map(bool, expected.values())) > 20
+    found = line_dedup.drop_repeated_units(spark.createDataFrame(rows, "doc_id long, text string").repartition(4),
+                                           unit=line_dedup.SENTENCE, min_words=20).collect()
+    assert {r.doc_id: [tuple(s) for s in r.removed] for r in found} == expected
+    for row in found:
+        text = dict(rows)[row.doc_id]
+        for start, end in reversed(expected[row.doc_id]):
+            text = text[:start] + text[end:]
+        assert row.text == text
+
+
 @pytest.mark.parametrize("weights", [{"a": 50, "b": 30, "c": 19, "d": 0.1},
                                      {"big": 0.9} | {f"s{i}": 0.1 / 19 for i in range(19)}])
 def test_schedule_stays_within_one_block(weights):
