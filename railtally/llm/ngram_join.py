@@ -188,7 +188,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(alike("left", "right")).select("a", "b"))
 
 
-def similar_groups(docs: DataFrame, signatures_per_task: int = 2_000_000) -> DataFrame:
+def similar_groups(docs: DataFrame, signatures_per_task: int = 1_000_000) -> DataFrame:
     """Groups of documents connected by similarity of at least three quarters.
 
     Returns one row per input row: doc_id, n_shingles and component_id, the smallest identifier
@@ -199,7 +199,7 @@ def similar_groups(docs: DataFrame, signatures_per_task: int = 2_000_000) -> Dat
     return _grouped_versions(docs, signatures_per_task).drop("version")
 
 
-def _grouped_versions(docs: DataFrame, signatures_per_task: int = 2_000_000) -> DataFrame:
+def _grouped_versions(docs: DataFrame, signatures_per_task: int = 1_000_000) -> DataFrame:
     """The rows of `similar_groups` with the version (a hash of the text) of each."""
     docs = documents(docs)
     described = stored(describe_sets(docs), "shingle-sets")
@@ -288,10 +288,10 @@ def _sides(rows: DataFrame, key: str, *others: str) -> tuple[DataFrame, DataFram
 
 @lru_cache(maxsize=1)
 def _size_classes(largest: int = 1 << 40) -> np.ndarray:
-    """Smallest set size of each class; sizes of one class differ by three per cent at most."""
+    """Smallest set size of each class; sizes of one class differ by a tenth at most."""
     starts = [1]
     while starts[-1] <= largest:
-        starts.append(max(starts[-1] + 1, starts[-1] * 103 // 100))
+        starts.append(max(starts[-1] + 1, starts[-1] * 11 // 10))
     return np.array(starts)
 
 
