@@ -2,7 +2,7 @@
 
 Each `<query>.sql` file beside the operator code holds the final SELECT of one query; its first
 line may name shared steps (`-- needs: a b`), files holding common table expressions such as
-the staged stops or the station map. The input tables are expected as views under their names.
+the station map. The input tables are expected as views under their names.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ _FOLDERS = [Path(__file__).parent / "operators" / "sql", Path(__file__).parent /
             Path(__file__).parent / "streaming" / "sql"]
 
 # Shared steps in the order later steps may refer to earlier ones.
-SHARED_STEPS = ["stop_events", "station_map", "rail_events", "mart_coverage"]
+SHARED_STEPS = ["station_map"]
 
 
 def _files() -> dict[str, Path]:

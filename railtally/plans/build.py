@@ -107,6 +107,16 @@ def written_model(base: TimetableModel, out: str) -> TimetableModel:
     return m
 
 
+def checked_tables(m: TimetableModel) -> dict[str, DataFrame]:
+    """The tables that column rules refer to, by name."""
+    return {"dim_station": m.dim_station, "dim_train_type": m.dim_train_type, "dim_line": m.dim_line,
+            "dim_date": m.dim_date, "dim_hour": m.dim_hour, "fct_stop_event": m.fact,
+            "agg_state_month_type": m.state_month_type, "agg_station_month_type": m.station_month_type,
+            "agg_state_hour_weekday": m.state_hour_weekday, "agg_area_weekly": m.area_weekly,
+            "agg_month_coverage": m.month_coverage, "agg_delay_sources": m.delay_sources,
+            "agg_station_delay_gain": m.station_delay_gain, "agg_delay_along_route": m.delay_along_route}
+
+
 def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = True,
                   stop_history: str | None = None) -> DataFrame:
     """Full build: station map, fact, dimensions, marts, checks and the run status.

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.operators import analyses, marts, profile, quality, reports, staging, trips
+from railtally.operators import (analyses, column_checks, connections, marts, profile, quality, releases, reports,
+                                 staging, trips)
 from railtally.plans import build
 from railtally.plans import views as views_mod
 from railtally.plans.model import TimetableModel
 from railtally.session import run_folder
 from railtally.sources import months, stations
-from railtally.streaming import feed
+from railtally.streaming import feed, hubs
 
 
 # Station directory ------------------------------------------------------------------------------
@@ -450,6 +451,37 @@ def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_summary(dq_report(spark, data_dir))
 
 
+def dq_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every column rule on the dimensions, the fact and the marts."""
+    m = build.written_model(TimetableModel(spark, data_dir), run_folder(spark, "column-checks"))
+    return column_checks.column_violations(build.checked_tables(m))
+
+
+# Connections and releases -----------------------------------------------------------------------
+
+def connection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the next long-distance train is missed, per station."""
+    return connections.connection_reliability(TimetableModel(spark, data_dir).rail_events)
+
+
+def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published figures that each new monthly stop file changed."""
+    m = TimetableModel(spark, data_dir)
+    fact = staging.stop_events(m.classified, extra=("source_month",))
+    return releases.release_revisions(marts.rail_events(fact, m.station_map), m.staged)
+
+
+def override_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and states proposed for station codes that the map lacks."""
+    m = TimetableModel(spark, data_dir)
+    return stations.override_candidates(m.stop_history, m.trip_stops, m.station_map)
+
+
+def hub_settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the expected arrival a hub's stops settle."""
+    return hubs.settlement_lag(TimetableModel(spark, data_dir).feed_snapshots)
+
+
 # Source profile ---------------------------------------------------------------------------------
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally import config
-from railtally.functions import blank_to_null, normalize_eva
+from railtally.functions import blank_to_null, normalize_eva, pct
 
 MAP_COLUMNS = ["eva", "station_name", "federal_state", "longitude", "latitude", "category",
                "mapping_source"]
@@ -181,3 +181,41 @@ def eva_coverage(stops: DataFrame, stations: DataFrame) -> DataFrame:
             .select("total_codes",
                     (F.col("total_codes") - F.col("unmapped_codes")).alias("mapped_codes"),
                     "unmapped_codes"))
+
+
+def _most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key the value found most often (value), how often (n) and of how many (total); missing
+    values do not count, ties go to the text that sorts first."""
+    counted = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
+    return counted.groupBy(key).agg(
+        F.min(F.struct((-F.col("count")).alias("rank"), value)).alias("best"), F.sum("count").alias("total")
+    ).select(key, F.col(f"best.{value}").alias("value"), (-F.col("best.rank")).alias("n"), "total")
+
+
+def override_candidates(stops: DataFrame, trip_stops: DataFrame, stations: DataFrame) -> DataFrame:
+    """A name and federal state for every station code of the stop records that the map lacks.
+
+    The name is the one most often recorded with the code. The state is a vote of the mapped stops
+    directly before and after it on the same trips; state_share_pct tells how clear it was.
+    """
+    mapped = stations.select("eva", "federal_state")
+    names = (F.nullif(F.trim(c), F.lit("")) for c in ("station_name", "xml_station_name"))
+    missing = (stops.where(F.col("eva").isNotNull())
+               .select(normalize_eva("eva").alias("eva"), *(n.alias(a) for n, a in zip(names, ("name", "feed_name"))))
+               .join(mapped, "eva", "left_anti"))
+    ordered = Window.partitionBy("service_month", "ride_id", "trip_seq").orderBy("stop_num", "stop_event_id")
+    beside = trip_stops.select(
+        F.col("station_key").alias("code"), F.array(
+            F.lag("station_key").over(ordered), F.lead("station_key").over(ordered)).alias("both")
+    ).select("code", F.explode("both").alias("eva"))
+    votes = beside.join(mapped, "eva").join(missing.select(F.col("eva").alias("code")).distinct(), "code", "left_semi")
+    states = _most_frequent(votes.select(F.col("code").alias("eva"), "federal_state"), "eva", "federal_state").select(
+        "eva", F.col("value").alias("suggested_state"), "n")
+    return (missing.groupBy("eva").agg(F.count("*").alias("stop_count"))
+            .join(_most_frequent(missing, "eva", "name").select("eva", F.col("value").alias("name")), "eva", "left")
+            .join(_most_frequent(missing, "eva", "feed_name").select("eva", F.col("value").alias("feed_name")), "eva", "left")
+            .join(votes.groupBy(F.col("code").alias("eva")).agg(F.count("*").alias("neighbours")), "eva", "left")
+            .join(states, "eva", "left")
+            .select("eva", F.coalesce("name", "feed_name").alias("station_name"), "stop_count",
+                    F.coalesce("neighbours", F.lit(0)).alias("neighbour_count"), "suggested_state",
+                    pct("n", "neighbours").alias("state_share_pct")))

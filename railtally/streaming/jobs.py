@@ -13,6 +13,7 @@ from railtally.plans.model import TimetableModel
 from railtally.session import run_folder
 from railtally.streaming.common import table_pattern
 from railtally.streaming.feed import CallLogStream, SettledDelayStream
+from railtally.streaming.hubs import HubPunctualityStream
 from railtally.streaming.intake import (
     STATE_MONTH_TYPE_COLUMNS,
     GapSessionStream,
@@ -59,6 +60,15 @@ def feed_settled_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def live_hub_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality per hub, day and train group, kept current as snapshots arrive."""
+    m = TimetableModel(spark, data_dir)
+    run = run_folder(spark, "hubs")
+    job = HubPunctualityStream(spark, table_pattern(m.path("feed_snapshots")), f"{run}/out", m.train_type_map)
+    job.run(f"{run}/checkpoint")
+    return job.result()
+
+
 def feed_call_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls made, answered, not found, failed and stored per collector run."""
     m = TimetableModel(spark, data_dir)
