@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railtally import config
 from railtally.functions import round_half_up
+from railtally.operators.column_checks import column_violations
 from railtally.operators.marts import fact_window
 
 
@@ -172,6 +173,24 @@ def standard_checks(m) -> list[Check]:
     ]
 
 
+def release_checks(m, tables: dict[str, DataFrame]) -> list[Check]:
+    """The checks that decide whether `tables` (by name) may be published: errors block, warnings
+    do not."""
+    fact, monthly = tables["fct_stop_event"], tables["agg_state_month_type"]
+    dimensions = (tables[name] for name in ("dim_station", "dim_train_type", "dim_date", "dim_hour"))
+    return [
+        Check("dq_relationships", "error", relationships(fact, *dimensions)),
+        Check("dq_bands", "error", bands_add_up(monthly)),
+        Check("dq_sources", "error", sources_add_up(tables["agg_delay_sources"])),
+        Check("dq_full_weeks", "error", weeks_outside(tables["agg_area_weekly"], fact)),
+        Check("dq_lines", "error", unprefixed_lines(fact)),
+        Check("dq_partial_months", "error", partial_months(monthly)),
+        Check("dq_columns", "error", column_violations(tables).where("violations > 0")),
+        Check("dq_unmapped", "warn", unmapped_types(fact)),
+        Check("dq_type_map", "warn", type_map_contradictions(m.classified)),
+    ]
+
+
 def dq_report(checks: list[Check]) -> DataFrame:
     """One row per check: name, severity, outcome (pass, fail or warn) and failing rows."""
     out = None

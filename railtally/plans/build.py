@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from railtally.functions import checked_broadcast, month_label
 from railtally.operators import quality, staging, trips
 from railtally.plans.model import TimetableModel
+from railtally.plans.publish import Releases
 from railtally.sources import stations
 
 PUBLISHED_MARTS = ("agg_state_month_type", "agg_station_month_type", "agg_area_weekly",
@@ -118,12 +119,13 @@ def checked_tables(m: TimetableModel) -> dict[str, DataFrame]:
 
 
 def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = True,
-                  stop_history: str | None = None) -> DataFrame:
+                  stop_history: str | None = None, releases: str | None = None) -> DataFrame:
     """Full build: station map, fact, dimensions, marts, checks and the run status.
 
     The fact is written partitioned by service_month; marts are written as zstd Parquet under
-    `out/staging`, checked, and copied to `out/published` only when no error check failed (with
-    `gate`). The data-quality report, check summary and run status are always written beside
+    `out/staging`, checked, and published as a new version only when no error check failed (with
+    `gate`). `releases` is the lasting folder of versions (see publish.Releases), by default
+    `out/published`. The data-quality report, check summary and run status are always written beside
     them; the run status of the marts built in this run, which also holds the counts of passed and
     failed checks, is returned without these. `stop_history` may name
     the monthly stop files (a folder or glob) when they do not sit in `data_dir`.
@@ -162,15 +164,41 @@ def monthly_build(spark: SparkSession, data_dir: str, out: str, gate: bool = Tru
            f"{out}/run_status", compression="snappy")
     status = spark.read.parquet(f"{out}/run_status")
     failed = [r[0] for r in report.where(F.col("status") == "fail").select("check_name").collect()]
-    if failed and gate:
-        # Error checks failed: the marts stay in staging and nothing is published.
-        return status.drop(*checks)
-    for name in PUBLISHED_MARTS:
-        _write(spark.read.parquet(f"{out}/staging/{name}"), f"{out}/published/{name}")
-    _write(status, f"{out}/published/run_status", compression="snappy")
+    if not (failed and gate):
+        published = Releases(spark, releases or f"{out}/published")
+        published.switch(published.write({**written, "run_status": status}))
     return status.drop(*checks)
 
 
+def release_attempt(m: TimetableModel, releases: Releases) -> list[tuple[str, str, int, bool]]:
+    """Write a model's marts as a new version and show it to readers if no blocking check objects.
+
+    Returns per check its name, severity and findings, and whether the version was published.
+    """
+    tables = checked_tables(m)
+    path = releases.write({name: tables[name] for name in PUBLISHED_MARTS})
+    written = {name: m.spark.read.parquet(f"{path}/{name}") for name in PUBLISHED_MARTS}
+    report = quality.dq_report(quality.release_checks(m, tables | written)).collect()  # one row per check
+    _write(run_status(m.spark, written, m.staged), f"{path}/run_status")
+    published = all(r.status != "fail" for r in report)
+    if published:
+        releases.switch(path)
+    return [(r.check_name, r.severity, r.failing_rows, published) for r in report]
+
+
+def with_candidates(m: TimetableModel, path: str) -> TimetableModel:
+    """The model with a name and state for station codes that the map lacks, as far as their
+    neighbours on the line suggest one; the wider map is written to `path`."""
+    known = m.station_map
+    added = (stations.override_candidates(m.stop_history, m.trip_stops, known)
+             .where(F.col("suggested_state").isNotNull())
+             .select("eva", F.coalesce("station_name", "eva").alias("station_name"),
+                     F.col("suggested_state").alias("federal_state"), F.lit("suggested").alias("mapping_source")))
+    _write(known.unionByName(added, allowMissingColumns=True), path)
+    return _WrittenModel(m, fact=m.fact, trip_stops=m.trip_stops,
+                         station_map=checked_broadcast(m.spark.read.parquet(path)))
+
+
 def run_status(spark: SparkSession, published: dict[str, DataFrame],
                staged: DataFrame) -> DataFrame:
     """One row per published mart: its row count, the event month range of the state mart and

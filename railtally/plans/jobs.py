@@ -15,6 +15,7 @@ from railtally.operators import (analyses, column_checks, connections, marts, pr
 from railtally.plans import build
 from railtally.plans import views as views_mod
 from railtally.plans.model import TimetableModel
+from railtally.plans.publish import Releases
 from railtally.session import run_folder
 from railtally.sources import months, stations
 from railtally.streaming import feed, hubs
@@ -574,6 +575,23 @@ def monthly_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.monthly_build(spark, data_dir, run_folder(spark, "monthly-build"))
 
 
+def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts in two attempts: with the station map as it is, and with the proposals for
+    codes it lacks. One row per attempt and check."""
+    run = run_folder(spark, "release")
+    published = Releases(spark, f"{run}/releases")
+    m = build.written_model(TimetableModel(spark, data_dir), run)
+    rows, current = [], None
+    for attempt in (1, 2):
+        if attempt == 2:
+            m = build.with_candidates(m, f"{run}/station_map")
+        checks = build.release_attempt(m, published)
+        current = attempt if checks[0][3] else current
+        rows += [(attempt, *check[:4], current) for check in checks]
+    return spark.createDataFrame(
+        rows, "attempt int, check_name string, severity string, findings bigint, published boolean, current_attempt int")
+
+
 def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast versus settled on-time shares per hub and for all hubs."""
     snapshots = TimetableModel(spark, data_dir).feed_snapshots

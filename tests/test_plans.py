@@ -9,7 +9,8 @@ import pytest
 from railtally.plans import jobs
 
 # Jobs that write tables or run streams are planned elsewhere; the rest are lazily planned here.
-WRITING = {"monthly_mart_build", "trip_delay_build", "dq_report", "check_summary"}
+WRITING = {"monthly_mart_build", "trip_delay_build", "dq_report", "check_summary",
+           "dq_columns", "publish_release"}
 PLANNED = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                  if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in WRITING)
 PYTHON_OPERATORS = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
