@@ -15,7 +15,7 @@ from railtally.session import run_folder
 WORD_SPACE = " \t\n\x0b\x0c\r"
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a result that several later steps read to the shared work folder and read it back.
 
     Later steps then depend on files that every executor reaches, not on shuffle output that is
@@ -23,7 +23,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = run_folder(spark, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", compression).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -213,11 +213,11 @@ def _grouped_versions(docs: DataFrame, signatures_per_task: int = 1_000_000) ->
     wanted = shared.select("set_id").distinct().join(sets, "set_id").select(
         "set_id", "first.doc_id", "first.version")
     texts = stored(docs.withColumn("version", F.xxhash64("text")).join(wanted, ["doc_id", "version"])
-                   .select("set_id", "text").dropDuplicates(["set_id"]), "candidates")
+                   .select("set_id", "text").dropDuplicates(["set_id"]), "candidates", compression="zstd")
 
     shared = _with_spare(shared, sets)
     made_up = shared.where(f"n_sets > {COMMON} AND least <= 0").select("set_id").distinct()
-    rare = stored(_rarest_shingles(texts.join(made_up, "set_id")), "rare-keys")
+    rare = stored(_rarest_shingles(texts.join(made_up, "set_id")), "rare-keys", compression="zstd")
 
     ends = shared.select("set_id", F.explode(F.array("low", "high")).alias("other"))
     # Of the sets with one key, the one with the fewest words of its own is closest to all others.
@@ -244,7 +244,7 @@ def _with_spare(shared: DataFrame, sets: DataFrame) -> DataFrame:
     spare = F.when(band == own, F.col("spare_own")).when(band == own + 1, F.col("spare_next")).otherwise(0)
     common = shared.where(F.col("n_sets") > COMMON).groupBy("set_id", "band").agg(F.count("*").alias("n_common"))
     return stored(shared.join(sets, "set_id").join(common, ["set_id", "band"], "left").select(
-        *shared.columns, (spare - F.coalesce("n_common", F.lit(0))).alias("least")), "signatures")
+        *shared.columns, (spare - F.coalesce("n_common", F.lit(0))).alias("least")), "signatures", compression="zstd")
 
 
 def _most_shared(shares: DataFrame) -> DataFrame:
@@ -281,7 +281,7 @@ def _sides(rows: DataFrame, key: str, *others: str) -> tuple[DataFrame, DataFram
     """Both sides of a join by `key` of the rows whose key occurs in more than one group."""
     mixed = (rows.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low != high").select(key))
-    rows = stored(rows.join(mixed, key, "left_semi").select(key, "set_id", "root", *others), "across")
+    rows = stored(rows.join(mixed, key, "left_semi").select(key, "set_id", "root", *others), "across", compression="zstd")
     left, right = (rows.toDF(key, *(f"{c}_{side}" for c in ("set", "root", *others))) for side in "ab")
     return left, right
 
