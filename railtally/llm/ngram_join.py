@@ -301,8 +301,9 @@ def _least_common(size: int, other: int) -> int:
 
 
 def rare_keys(shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a set, each with the number of shingles from its own on, for a set whose shingles come in order of their frequency, such that similar sets share one.
+    """Keys of a set, such that similar sets share one, and how many shingles it has from each key's on.
 
+    The shingles come in order of their frequency, rarest first.
     If two sets must share c shingles, they share one of the rarest (size - c + 1) of each. How many
     that are depends on both sizes, so there are keys for every class of sizes that a similar set can
     have. A set that has a common passage but less in common than similar sets need has keys from its
