@@ -131,3 +131,15 @@ def rate_without_month(mart: DataFrame, area: str = config.DEFAULT_AREA, group:
     return rows.agg(share(F.lit(True)).alias("with_pct"),
                     share(F.coalesce(outside, F.lit(True))).alias("without_pct")).select(
         chosen.alias("month"), "with_pct", "without_pct")
+
+
+def ride_skew_profile(stops: DataFrame) -> DataFrame:
+    """Rows per ride and month, their share of the month and the largest share of any ride: how
+    uneven the trip rebuild would be if it were spread by ride."""
+    rides = stops.groupBy("service_month", "ride_id").agg(F.count("*").alias("row_count"))
+    months = stops.groupBy("service_month").agg(F.count("*").alias("month_row_count"))
+    largest = rides.groupBy("service_month").agg(F.max("row_count").alias("largest"))
+    return (rides.join(months.join(largest, "service_month"), "service_month")
+            .select("service_month", "ride_id", "row_count", "month_row_count",
+                    pct("row_count", "month_row_count").alias("share_pct"),
+                    pct("largest", "month_row_count").alias("largest_share_pct")))

@@ -458,6 +458,11 @@ def dq_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_checks.column_violations(build.checked_tables(m))
 
 
+def ride_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly rows are spread over rides, per month."""
+    return analyses.ride_skew_profile(trips.trip_candidates(TimetableModel(spark, data_dir).fact))
+
+
 # Connections and releases -----------------------------------------------------------------------
 
 def connection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

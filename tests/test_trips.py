@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from railtally.operators import trips
+from railtally.operators import analyses, trips
 
 BASE = dt.datetime(2026, 5, 4, 8, 0)
 FACT_SCHEMA = (
@@ -158,3 +158,10 @@ def test_sessionize_matches_brute_force_on_random_rides(spark):
     got = {r.stop_event_id: r.trip_seq for r in
            trips.sessionize(trips.trip_candidates(fact)).collect()}
     assert got == brute_force_trip_seq(rows)
+
+
+def test_ride_skew_profile(spark):
+    rows = base_trip("r1") + base_trip("r2")[:1] + base_trip("R1", day=40)
+    found = {(r.service_month.month, r.ride_id): tuple(r)[2:] for r in
+             analyses.ride_skew_profile(trips.trip_candidates(spark.createDataFrame(rows, FACT_SCHEMA))).collect()}
+    assert found == {(5, "r1"): (4, 5, 80.0, 80.0), (5, "r2"): (1, 5, 20.0, 80.0), (6, "R1"): (4, 4, 100.0, 100.0)}
