@@ -29,9 +29,9 @@ def _gap():
     return F.expr(f"INTERVAL {int(config.TRIP_GAP.total_seconds())} SECONDS")
 
 
-def trip_candidates(fact: DataFrame) -> DataFrame:
+def trip_candidates(fact: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows that can belong to a trip: rail, not junk, not 'Other', ride, stop and planned
-    time known."""
+    time known. `extra` names further columns to keep."""
     p = F.coalesce("departure_planned_time", "arrival_planned_time")
     return (fact.where(~F.col("is_junk") & F.col("is_rail_service")
                        & (F.col("train_group") != "Other")
@@ -46,7 +46,7 @@ def trip_candidates(fact: DataFrame) -> DataFrame:
                 p.alias("p"),
                 "arrival_planned_time", "departure_planned_time",
                 "arrival_delay_min", "departure_delay_min",
-                "arrival_is_canceled", "departure_is_canceled",
+                "arrival_is_canceled", "departure_is_canceled", *extra,
             ))
 
 
@@ -62,10 +62,10 @@ def sessionize(rows: DataFrame, hold: list | None = None) -> DataFrame:
                                seq_name="trip_seq", start_name="starts_new_trip", hold=hold)
 
 
-def trip_stops(fact: DataFrame, hold: list | None = None) -> DataFrame:
+def trip_stops(fact: DataFrame, hold: list | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every trip stop with lateness, previous departure lateness, running and dwell gain, trip
-    bounds, completeness and route position."""
-    s = sessionize(trip_candidates(fact), hold)
+    bounds, completeness and route position, and the fact's columns named in `extra`."""
+    s = sessionize(trip_candidates(fact, extra), hold)
     s = s.select(
         "*",
         lateness("arrival_delay_min", "arrival_planned_time", "arrival_is_canceled")

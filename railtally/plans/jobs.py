@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.operators import (analyses, column_checks, connections, marts, profile, quality, releases, reports,
-                                 staging, trips)
+from railtally.operators import (analyses, column_checks, connections, marts, profile, quality, question_sheet,
+                                 releases, reports, routes, staging, trips)
 from railtally.plans import build
 from railtally.plans import views as views_mod
 from railtally.plans.model import TimetableModel
@@ -488,6 +488,31 @@ def hub_settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return hubs.settlement_lag(TimetableModel(spark, data_dir).feed_snapshots)
 
 
+def agg_section_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness that trains add and recover between neighbouring stops."""
+    m = TimetableModel(spark, data_dir)
+    return routes.section_delay_gain(m.trip_stops, m.station_map)
+
+
+def delay_start_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many later stops a delay makes late, by the station where it starts."""
+    m = TimetableModel(spark, data_dir)
+    return routes.delay_start_reach(m.trip_stops, m.station_map)
+
+
+def recurring_late_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how late each regular train ends, and where its delay usually begins."""
+    fact = TimetableModel(spark, data_dir).fact
+    return routes.recurring_late_trains(trips.trip_stops(fact, extra=("train_number",)))
+
+
+def state_question_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring questions answered for every state and train group."""
+    m = TimetableModel(spark, data_dir)
+    return question_sheet.state_question_sheet(
+        m.state_month_type, m.state_hour_weekday, m.station_month_type, m.station_delay_gain)
+
+
 # Source profile ---------------------------------------------------------------------------------
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
