@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from railtally import config
 from railtally.functions import blank_to_null, normalize_eva, pct
 
+# Control characters and others that no XML file can hold.
+NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
 MAP_COLUMNS = ["eva", "station_name", "federal_state", "longitude", "latitude", "category",
                "mapping_source"]
 
@@ -219,3 +222,25 @@ def override_candidates(stops: DataFrame, trip_stops: DataFrame, stations: DataF
             .select("eva", F.coalesce("name", "feed_name").alias("station_name"), "stop_count",
                     F.coalesce("neighbours", F.lit(0)).alias("neighbour_count"), "suggested_state",
                     pct("n", "neighbours").alias("state_share_pct")))
+
+
+def hub_codes(station_list: DataFrame, snapshots: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every station code of the live collector's hubs, with the stops recorded under it.
+
+    A hub is a station name of the snapshots. `station_list` (see tables.read_station_list_xml) may give
+    it further codes, such as one for separate S-train platforms: the collector misses those with
+    is_collected false. Names are equal to the character, apart from characters that XML can't hold.
+    """
+    collected = snapshots.where("station_name IS NOT NULL").select(F.col("station_name").alias("hub_name"), "eva").distinct()
+    names = collected.select("hub_name", F.regexp_replace("hub_name", NOT_IN_XML, "").alias("station_name")).distinct()
+    listed = station_list.select("station_name", "eva").distinct().join(names, "station_name")
+    yes, no = F.lit(True), F.lit(False)
+    codes = (listed.select("hub_name", "eva", yes.alias("listed"), no.alias("collected"))
+             .unionByName(collected.select("hub_name", "eva", no.alias("listed"), yes.alias("collected")))
+             .where(F.col("eva").isNotNull()).groupBy("hub_name", "eva")
+             .agg(F.bool_or("listed").alias("in_station_list"), F.bool_or("collected").alias("is_collected")))
+    stops = (fact.where(~F.col("is_junk") & F.col("is_rail_service")).groupBy(F.col("station_key").alias("eva"))
+             .agg(F.count("*").alias("stops"), F.count_if(F.col("train_group") == "S").alias("s_stops")))
+    return codes.join(stops, "eva", "left").select(
+        "hub_name", "eva", "in_station_list", "is_collected", F.coalesce("stops", F.lit(0)).alias("stop_count"),
+        F.coalesce("s_stops", F.lit(0)).alias("s_stop_count"))

@@ -185,6 +185,14 @@ def read_station_pages_json(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "result")
 
 
+def read_station_list_xml(spark: SparkSession, path: str) -> DataFrame:
+    """The station list delivered as XML, `station` elements with the attributes name and eva, as
+    station_name and eva. Both are text, kept to the character: codes may start with zeros."""
+    listed = (spark.read.format("xml").schema("_name string, _eva string").option("rowTag", "station")
+              .option("ignoreSurroundingSpaces", "false").load(path))
+    return listed.select(F.col("_name").alias("station_name"), F.col("_eva").alias("eva"))
+
+
 STATION_MAP_COLUMNS = ("eva", "station_name", "federal_state", "longitude", "latitude",
                        "category", "mapping_source")
 

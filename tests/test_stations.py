@@ -1,6 +1,6 @@
 """Station directory pages built here (made-up stations)."""
 
-from railtally.sources import stations
+from railtally.sources import stations, tables
 from railtally.sources.tables import PAGE_SCHEMA
 
 OVERRIDES = "eva string, station_name string, federal_state string, reason string"
@@ -56,3 +56,24 @@ def test_overrides_add_skip_reject(spark):
     assert set(mapped) == {"8000001", "8000009"}
     assert mapped["8000009"].mapping_source == "manual: legacy station"
     assert mapped["8000009"].federal_state == "Nord"
+
+
+def test_hub_codes_from_an_xml_station_list(spark, tmp_path):
+    (tmp_path / "stations.xml").write_text(
+        '<?xml version="1.0" encoding="UTF-8"?>\n<stations>\n'
+        '<station name="M&#252;hl &amp; &lt;Tal&gt; &quot;Hbf&quot;" eva="0801"/>\n'
+        '<station name="M&#252;hl &amp; &lt;Tal&gt; &quot;Hbf&quot;" eva="802"/>\n'
+        '<station name="M&#252;hl &amp; &lt;Tal&gt; &quot;Hbf&quot;" eva="802"/>\n'
+        '<station name=" Au" eva="5"/><station name="Au" eva="6"/><station name="au" eva="7"/>\n'
+        '</stations>\n', encoding="utf-8")
+    listed = tables.read_station_list_xml(spark, str(tmp_path))
+    hub = 'Mühl & <Tal> "Hbf"'
+    assert sorted(map(tuple, listed.collect())) == [(" Au", "5"), ("Au", "6"), ("au", "7"), *[(hub, "0801")], *[(hub, "802")] * 2]
+    snapshots = spark.createDataFrame([(hub, "801"), (hub, "802"), ("A\x01u", "6"), (None, "9"), ("Au", None)],
+                                      "station_name string, eva string")
+    fact = spark.createDataFrame(
+        [("802", "S", False, True), ("802", "ICE", False, True), ("802", "S", True, True), ("6", "Bus", False, False)],
+        "station_key string, train_group string, is_junk boolean, is_rail_service boolean")
+    assert sorted(map(tuple, stations.hub_codes(listed, snapshots, fact).collect())) == sorted([
+        (hub, "0801", True, False, 0, 0), (hub, "801", False, True, 0, 0), (hub, "802", True, True, 2, 1),
+        ("A\x01u", "6", True, True, 0, 0), ("Au", "6", True, False, 0, 0)])
