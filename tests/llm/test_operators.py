@@ -270,6 +270,19 @@ def test_line_cleaning(docs, nothing, texts):
     assert line_cleaning.line_metrics(nothing).count() == 0
 
 
+def test_long_texts_give_the_same_in_pieces(spark, texts):
+    rng = random.Random(8)
+    vocabulary = ["the", "train", "Späti", "😀", "runs.", "\t", "x" * 500, "| a | b | c |", "read more", "$$$"]
+    made_up = ["\n" * 70000 + "end.\n", "word " * 30000, "y" * 200000 + "\n\n", "LOUD NOISE ALL DAY\n" * 9000, "a😀" * 90000]
+    for breaks in (0.0001, 0.1, 0.5):
+        made_up.append("".join(rng.choice(vocabulary) + ("\n" if rng.random() < breaks else " ") for _ in range(9000)))
+    docs = spark.createDataFrame([*texts, *enumerate(made_up), (None, made_up[-1])], "doc_id long, text string")
+    whole, pieces = (rows(line_cleaning.line_metrics(docs, long_text=size).select("row.doc_id", "*").drop("row"))
+                     for size in (1 << 30, 0))
+    assert len(whole) == len(pieces) == docs.count()
+    assert all(a == b for a, b in zip(whole, pieces))
+
+
 def test_failing_lines_go(spark):
     good = "This is a plain sentence with enough words in it to stay."
     other = "Another one follows here, and nothing about it is wrong either."
