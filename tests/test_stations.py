@@ -68,7 +68,8 @@ def test_hub_codes_from_an_xml_station_list(spark, tmp_path):
         '</stations>\n', encoding="utf-8")
     listed = tables.read_station_list_xml(spark, str(tmp_path))
     hub = 'Mühl & <Tal> "Hbf"'
-    assert sorted(map(tuple, listed.collect())) == [(" Au", "5"), ("Au", "6"), ("au", "7"), *[(hub, "0801")], *[(hub, "802")] * 2]
+    assert sorted(map(tuple, listed.collect())) == [
+        (" Au", "5"), ("Au", "6"), (hub, "0801"), (hub, "802"), (hub, "802"), ("au", "7")]
     snapshots = spark.createDataFrame([(hub, "801"), (hub, "802"), ("A\x01u", "6"), (None, "9"), ("Au", None)],
                                       "station_name string, eva string")
     fact = spark.createDataFrame(
