@@ -2,11 +2,13 @@
 
 Streams keep the rows of every micro-batch in a partition named after the batch. A batch that is
 repeated after a failure replaces only its own rows, and no batch can overwrite another's, however
-many files a month or a day arrives in.
+many files a month or a day arrives in. Tables made from these rows are brought up to date once per
+run, after its last micro-batch, so that the work does not depend on how many files bring the rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +60,15 @@ class BatchRows:
     def read(self) -> DataFrame:
         return (self.spark.read.schema(T.StructType([*self.schema.fields])
                                        .add("batch_id", T.LongType())).parquet(self.path))
+
+    def update(self, rebuild: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+        """Call `rebuild` once with all rows written since it last succeeded.
+
+        The checkpoint records which rows those are. A call that failed is repeated with the same rows.
+        While no row was ever written, `rebuild` gets none and makes empty tables.
+        """
+        if self.read().isEmpty():
+            rebuild(self.read(), 0)
+            return
+        written = self.spark.readStream.schema(self.read().schema).parquet(self.path)
+        run_available(written.writeStream.foreachBatch(rebuild), checkpoint)

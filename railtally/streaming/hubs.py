@@ -1,13 +1,14 @@
 """Punctuality at the hubs, kept current while snapshots of the live feed arrive.
 
-Every micro-batch adds the readings that may settle a stop and then rewrites only the days that they
-touch: a late snapshot corrects a day that was already published, and a batch that is repeated after
-a failure writes the same rows again. Days are partitions, so a batch reads and writes a few days,
-however long the feed has been running.
+Every micro-batch adds the readings that may settle a stop. After the last one the days that they touch
+are rewritten, each once: a late snapshot corrects a day that was already published, and a batch that
+is repeated after a failure writes the same rows again. Days are partitions, so a run reads and writes
+a few days, however long the feed has been running.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from railtally import config
 from railtally.functions import blank_to_null, minute_diff, pct
 from railtally.operators.staging import classify
-from railtally.sources.tables import SNAPSHOT_SCHEMA
+from railtally.sources.tables import SNAPSHOT_SCHEMA, batches_of
 from railtally.streaming.common import BatchRows, run_available, write_partitions
 
 TABLE_COLUMNS = {
@@ -28,12 +29,17 @@ _READING = ("fetched_at", "snapshot_file", "stored_at", "eva", "planned_arrival"
             "train_type", "train_number", "line_number")
 
 
+def readings_after_arrival(snapshots: DataFrame) -> DataFrame:
+    """Readings fetched after the stop's expected arrival."""
+    expected = F.coalesce("changed_arrival", "planned_arrival")
+    return (snapshots.where(F.col("planned_arrival").isNotNull() & (F.col("fetched_at") > expected))
+            .select("stop_key", *_READING))
+
+
 def settling_readings(snapshots: DataFrame) -> DataFrame:
     """Per stop (stop_key) the first reading fetched after its expected arrival; of two fetched at
     the same time, that of the snapshot file that sorts first."""
-    expected = F.coalesce("changed_arrival", "planned_arrival")
-    return (snapshots.where(F.col("planned_arrival").isNotNull() & (F.col("fetched_at") > expected))
-            .groupBy("stop_key").agg(F.min(F.struct(*_READING)).alias("r")).select("stop_key", "r.*"))
+    return (readings_after_arrival(snapshots).groupBy("stop_key").agg(F.min(F.struct(*_READING)).alias("r")).select("stop_key", "r.*"))
 
 
 def hub_punctuality(settled: DataFrame, type_map: DataFrame) -> DataFrame:
@@ -107,31 +113,27 @@ class HubPunctualityStream:
     landing: str
     out: str
     type_map: DataFrame
-    files_per_batch: int = 1
+    files_per_batch: int | None = None
     replan_days: int = 1
 
     @property
     def readings(self) -> BatchRows:
-        empty = settling_readings(self.spark.createDataFrame([], SNAPSHOT_SCHEMA))
+        empty = readings_after_arrival(self.spark.createDataFrame([], SNAPSHOT_SCHEMA))
         return BatchRows(self.spark, f"{self.out}/readings",
                          T.StructType([*empty.schema.fields, T.StructField("service_date", T.DateType())]),
                          partition_by=("service_date",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        found = settling_readings(batch).withColumn("service_date", F.to_date("planned_arrival")).persist()
-        try:
-            days = [r[0] for r in found.select("service_date").distinct().collect()]  # the days of one batch
-            self.readings.write(found, batch_id)
-            self._rewrite(days)
-        finally:
-            found.unpersist()
-
-    def _rewrite(self, days: list) -> None:
+        found = readings_after_arrival(batch).withColumn("service_date", F.to_date("planned_arrival"))
+        self.readings.write(found, batch_id)
+
+    def rebuild(self, arrived: DataFrame, _: int) -> None:
+        """Rewrite the days that the new readings touch."""
+        days = [r[0] for r in arrived.select("service_date").distinct().collect()]
+
         def around(reach: int) -> Column:
-            near = F.lit(False)
-            for day in sorted(days):
-                near |= F.col("service_date").between(F.date_sub(F.lit(day), reach), F.date_add(F.lit(day), reach))
-            return near
+            near = {day + dt.timedelta(days=n) for day in days for n in range(-reach, reach + 1)}
+            return F.col("service_date").isin(*sorted(near))
         kept = self.readings.read().where(around(2 * self.replan_days))
         table = hub_punctuality(settling_readings(kept), self.type_map)
         # Every day has an empty row as well: one that lost all its stops to another day is then
@@ -140,9 +142,10 @@ class HubPunctualityStream:
         write_partitions(both.where(around(self.replan_days)), f"{self.out}/table", "service_date")
 
     def run(self, checkpoint: str) -> None:
-        snapshots = (self.spark.readStream.schema(SNAPSHOT_SCHEMA)
-                     .option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing))
+        snapshots = (batches_of(self.spark.readStream.schema(SNAPSHOT_SCHEMA), self.files_per_batch)
+                     .parquet(self.landing))
         run_available(snapshots.writeStream.foreachBatch(self.process), checkpoint)
+        self.readings.update(self.rebuild, f"{checkpoint}/tables")
 
     def result(self) -> DataFrame:
         """The table as last written."""

@@ -8,6 +8,7 @@ import pytest
 
 from railtally.sources.tables import SNAPSHOT_SCHEMA
 from railtally.streaming import hubs
+from railtally.streaming.common import write_partitions
 
 NOON = dt.datetime(2026, 10, 5, 12)
 TYPES = {"ICE": "ICE", "S": "S", "BUS": "Bus"}
@@ -87,6 +88,22 @@ def test_table_is_current_after_every_stop_and_restart(spark, tmp_path, readings
     assert {tuple(r)[:3]: tuple(r)[3:] for r in stream.result().collect()} == expected_table(seen)
 
 
+def test_a_run_writes_the_table_once_for_any_number_of_files(spark, tmp_path, readings, monkeypatch):
+    types, written = spark.createDataFrame(list(TYPES.items()), "train_type string, train_group string"), []
+    for part in (readings[::2], readings[1::2]):
+        spark.createDataFrame([tuple(r.values()) for r in part], SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/landing")
+
+    def write(df, path, *partition_by):
+        written.append(path)
+        write_partitions(df, path, *partition_by)
+    monkeypatch.setattr(hubs, "write_partitions", write)
+    stream = hubs.HubPunctualityStream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", types, files_per_batch=1)
+    stream.run(f"{tmp_path}/checkpoint")
+    assert written == [f"{tmp_path}/out/table"]
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in stream.result().collect()} == expected_table(readings)
+
+
 def test_settlement_lag(spark, readings):
     plans = defaultdict(set)
     for r in readings:
