@@ -114,6 +114,29 @@ def test_hourly_volume_and_gap_sessions_equal_batch(spark):
     assert rows_of_spark(sessions.result()) == rows_of_spark(gap_sessions_batch(raw))
 
 
+def written_tables(monkeypatch):
+    """Names of the tables that the streams write from now on, in order."""
+    names = []
+
+    def write(df, path, *partition_by):
+        names.append(path.rsplit("/", 1)[1])
+        write_partitions(df, path, *partition_by)
+    monkeypatch.setattr(intake_module, "write_partitions", write)
+    return names
+
+
+def test_a_month_in_many_files_is_rebuilt_once(spark, tmp_path, monkeypatch):
+    type_map = spark.createDataFrame(TYPES, "train_type string, train_group string")
+    stations = spark.createDataFrame([("800002", "B", "Nord")], STATIONS)
+    for i in range(3):
+        land(spark, stop_rows(), str(tmp_path), ["2026-03"], start=i, part=slice(4 * i, 4 * i + 4))
+    written = written_tables(monkeypatch)
+    MonthIntake(spark, f"{tmp_path}/landing", f"{tmp_path}/out", type_map, stations,
+                files_per_batch=1).run(f"{tmp_path}/ckpt")
+    assert len(written) == len(set(written)) == 9
+    assert spark.read.parquet(f"{tmp_path}/out/fct_stop_event").count() == 12
+
+
 def test_plain_monthly_files_take_their_month_from_the_file_name(spark):
     folder = tempfile.mkdtemp(prefix="plain-test-")
     rows = stop_rows()
