@@ -137,6 +137,16 @@ def test_a_month_in_many_files_is_rebuilt_once(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(f"{tmp_path}/out/fct_stop_event").count() == 12
 
 
+def test_gap_sessions_count_a_month_once_per_run(spark, tmp_path, monkeypatch):
+    for i in range(3):
+        land(spark, stop_rows(), str(tmp_path), ["2026-03"], start=i, part=slice(4 * i, 4 * i + 4))
+    written = written_tables(monkeypatch)
+    stream = GapSessionStream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", files_per_batch=1)
+    stream.run(f"{tmp_path}/ckpt")
+    assert written == ["counts"]
+    assert sorted(r.stops for r in stream.result().collect()) == [4, 4, 4]
+
+
 def test_plain_monthly_files_take_their_month_from_the_file_name(spark):
     folder = tempfile.mkdtemp(prefix="plain-test-")
     rows = stop_rows()
