@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.session import run_folder
@@ -27,10 +27,12 @@ def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only the identifier and the text, as `doc_id` and `text`; a missing text is empty."""
+def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **more: Column) -> DataFrame:
+    """Only the identifier and the text, as `doc_id` and `text`, and `more` columns by name; a
+    missing text is empty."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       *(column.alias(name) for name, column in more.items()))
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], size_col: str = "text",

@@ -5,6 +5,8 @@ Lower bounds from dual-feasible functions then certify partitions: where the num
 equals the bound, no packing of those documents can do better and they are done. Partitions with
 a gap give up their least filled sequences; the released documents meet in fewer partitions and
 are packed again, until everything is certified or one last partition has packed the remainder.
+
+Documents in an order that training is to follow are packed in short stretches of it instead.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.llm.common import documents, row_slices, stored
@@ -25,12 +27,14 @@ from railtally.llm.tokens import default_vocabulary, word_ids
 END_OF_DOCUMENT = 0
 
 
-def token_pieces(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None,
+                 place: Column | None = None) -> DataFrame:
     """Tokenise whole texts and cut only documents longer than `capacity`.
 
     Returns per piece: doc_id, piece (from 0), start (the document's ids before it), length and
     ids_crc32 (CRC-32 of its ids as little-endian 32-bit numbers). Every document ends with an
-    end-of-document id, so a missing or empty text is one piece of length 1.
+    end-of-document id, so a missing or empty text is one piece of length 1. With `place` (a
+    number per document) its pieces have that as well.
     """
     vocabulary = vocabulary or default_vocabulary()
     step = 4 * capacity
@@ -39,18 +43,20 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, vocabulary: str | None =
         memory, end = word_ids(vocabulary), np.uint32(END_OF_DOCUMENT).tobytes()
         for batch in row_slices(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, text, at_place in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "place"))):
                 ids = memory.text_ids(text) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), at_place))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(),
-                                                             pa.int64(), pa.int64()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                                                             pa.int64(), pa.int64(), pa.int64()))],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "place"])
 
-    return documents(docs).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    texts = documents(docs, place=F.lit(0).cast("long") if place is None else place)
+    pieces = texts.mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, place long")
+    return pieces.drop("place") if place is None else pieces
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,3 +152,38 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
     Columns other than doc_id and text are ignored.
     """
     return pack(stored(token_pieces(docs, capacity, vocabulary), "pieces"), capacity)
+
+
+def _fit_stretch(capacity: int):
+    """Pack one stretch; a sequence takes the place of its longest piece, the one it starts with."""
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["place", "piece"])
+        bins, offsets = best_fit_decreasing(part["length"].to_numpy(), capacity)
+        number = np.empty(bins.max() + 1, np.int64)
+        number[bins[offsets == 0]] = np.arange(len(number))
+        return part.drop(columns=["place", "stretch"]).assign(
+            sequence_id=part["stretch"] + number[bins], offset=offsets)
+    return fit
+
+
+def pack_in_order(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None,
+                  rows_per_stretch: int = 5_000) -> DataFrame:
+    """Like `pack_documents`, with sequence ids that follow the order of the documents.
+
+    `docs` is a table read from Parquet files as written by Spark; its order is that of the file
+    names and of the rows in each file. Every `rows_per_stretch` documents of a file are packed on
+    their own, so a document is never further from its place than that, and each stretch may
+    leave one more sequence partly filled.
+    """
+    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    files = (docs.select(name.alias("file")).distinct()  # one row per file
+             .select("file", (F.row_number().over(Window.orderBy("file")) - 1).cast("long").alias("number")))
+    placed = (docs.select("doc_id", "text", name.alias("file"), row.alias("row"))
+              .join(F.broadcast(files), "file"))
+    # 19 bits for the file, 44 for the row; a stretch leaves 24 bits for its sequences.
+    pieces = token_pieces(placed, capacity, vocabulary, F.shiftleft("number", 44) + F.col("row"))
+    stretch = (F.shiftleft(F.shiftright("place", 44), 44)
+               + F.shiftleft(F.expr(f"(place & {(1 << 44) - 1}) div {rows_per_stretch}"), 24))
+    return pieces.withColumn("stretch", stretch).groupBy("stretch").applyInPandas(
+        _fit_stretch(capacity), "doc_id long, piece int, start long, length long, ids_crc32 long, "
+                                "sequence_id long, offset long")

@@ -407,3 +407,23 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+
+
+def test_sequences_follow_the_mix(spark, tmp_path):
+    """A rare source is spread over the training order as over the mixed documents."""
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "repeat(concat('made up text ', id, ' '), 1200) AS text", "if(id % 4 = 0, 'rare', 'common') AS source")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    order = [r.doc_id for r in mixed.collect()]
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    full = sorted((r.sequence_id, r.doc_id) for r in packed if r.length == 2048)
+    assert list(dict.fromkeys(doc_id for _, doc_id in full)) == order
+    places = {}
+    for r in packed:
+        places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for parts in places.values():
+        parts.sort()
+        assert [at for at, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
+        assert sum(n for _, n in parts) <= 2048
+    assert {r.doc_id for r in packed} == set(range(400))
