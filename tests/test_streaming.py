@@ -147,6 +147,17 @@ def test_gap_sessions_count_a_month_once_per_run(spark, tmp_path, monkeypatch):
     assert sorted(r.stops for r in stream.result().collect()) == [4, 4, 4]
 
 
+def test_hourly_volume_counts_a_month_once_per_run(spark, tmp_path, monkeypatch):
+    type_map = spark.createDataFrame(TYPES, "train_type string, train_group string")
+    for i in range(3):
+        land(spark, stop_rows(), str(tmp_path), ["2026-03"], start=i, part=slice(4 * i, 4 * i + 4))
+    written = written_tables(monkeypatch)
+    stream = HourlyVolumeStream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", files_per_batch=1, type_map=type_map)
+    stream.run(f"{tmp_path}/ckpt")
+    assert written == ["counts"]
+    assert sum(r.stop_count for r in stream.result().collect()) == 8  # the third ride has no train type
+
+
 def test_plain_monthly_files_take_their_month_from_the_file_name(spark):
     folder = tempfile.mkdtemp(prefix="plain-test-")
     rows = stop_rows()
