@@ -35,3 +35,14 @@ def test_only_a_build_without_errors_replaces_the_release(spark, tmp_path, data_
     bad = build.release_attempt(m, releases)  # has stops at stations that the map lacks
     assert any(name == "dq_relationships" and n and not published for name, _, n, published in bad)
     assert releases.current() == 1 and {name: releases.read(name).count() for name in rows} == rows
+
+
+def test_a_wider_station_map_keeps_the_marts_that_need_none(spark, tmp_path, data_root):
+    releases = Releases(spark, f"{tmp_path}/releases")
+    m = build.written_model(TimetableModel(spark, f"{data_root}/sf0.001"), f"{tmp_path}/tables")
+    build.release_attempt(m, releases)
+    wider = build.with_candidates(m, f"{tmp_path}/station_map")
+    for name, mart in (("month_coverage", "agg_month_coverage"), ("delay_sources", "agg_delay_sources"),
+                       ("delay_along_route", "agg_delay_along_route")):
+        files = getattr(wider, name).inputFiles()
+        assert files and all("/releases/versions/" in file and f"/{mart}/" in file for file in files)
