@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from railtally.operators import staging
 from railtally.streaming import feed
 from railtally.streaming import intake as intake_module
-from railtally.streaming.common import table_pattern, write_partitions
+from railtally.streaming.common import BatchRows, table_pattern, write_partitions
 from railtally.streaming.intake import (
     STATE_MONTH_TYPE_COLUMNS,
     GapSessionStream,
@@ -158,6 +158,21 @@ def test_hourly_volume_counts_a_month_once_per_run(spark, tmp_path, monkeypatch)
     assert sum(r.stop_count for r in stream.result().collect()) == 8  # the third ride has no train type
 
 
+def test_repeated_stops_are_sought_after_dealing_rows_out_by_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake_module, "STOPS_PER_TASK", 10, raising=False)
+    march = dt.date(2026, 3, 1)
+    batches = BatchRows(spark, f"{tmp_path}/rows", spark.createDataFrame(
+        [], "stop_record_id string, service_month date").schema, ("service_month",))
+    for batch_id, ids in enumerate([range(30), range(20, 50)]):
+        batches.write(spark.createDataFrame([(f"s{i}", march) for i in ids], batches.schema), batch_id)
+    stops = intake_module.distinct_stops(batches, [march])
+    assert sorted(r[0] for r in stops.collect()) == sorted(f"s{i}" for i in range(50))
+    assert stops.rdd.getNumPartitions() == 7  # 60 rows, 10 a task
+    plan = stops._jdf.queryExecution().sparkPlan().toString()
+    before_the_shuffle = plan[plan.index("Exchange"):]
+    assert "Aggregate" in plan and "Aggregate" not in before_the_shuffle
+
+
 def test_plain_monthly_files_take_their_month_from_the_file_name(spark):
     folder = tempfile.mkdtemp(prefix="plain-test-")
     rows = stop_rows()
