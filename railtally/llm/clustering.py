@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,17 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str, dimensions: int) -
             .select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector")))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as they need, after the code of their type."""
+    low, high = int(values.min(initial=0)), int(values.max(initial=0))
+    kind = np.promote_types(np.min_scalar_type(low), np.min_scalar_type(high))
+    return kind.char.encode() + values.astype(kind).tobytes()
+
+
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
+    return np.frombuffer(data, data[:1].decode(), offset=1).astype(np.int64).reshape(-1, columns)
+
+
 def _column_blocks(vectors: DataFrame, scale: int, width: int, dimensions: int, rows: int) -> DataFrame:
     """Chunks of up to `rows` scaled vectors, cut into blocks of columns: chunk, block and data."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +55,7 @@ def _column_blocks(vectors: DataFrame, scale: int, width: int, dimensions: int,
                     raise ValueError(f"a component lies beyond {LARGEST / scale}")
                 data = scaled.astype(np.int32).reshape(-1, dimensions)
                 ids = batch["vec_id"].fill_null(_NO_ID).to_numpy()
-                blocks = {_IDS: ids.tobytes()} | {i // width: data[:, i:i + width].tobytes()
+                blocks = {_IDS: ids.tobytes()} | {i // width: _packed(data[:, i:i + width])
                                                   for i in range(0, dimensions, width)}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([chunk] * len(blocks), pa.int64()), pa.array(blocks, pa.int32()),
@@ -53,48 +64,68 @@ def _column_blocks(vectors: DataFrame, scale: int, width: int, dimensions: int,
     return vectors.mapInArrow(cut, "chunk long, block int, data binary")
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    """The same whole numbers in as few bytes as they need, for the shuffle."""
-    low, high = int(values.min(initial=0)), int(values.max(initial=0))
-    return values.astype(np.promote_types(np.min_scalar_type(low), np.min_scalar_type(high)))
-
-
-def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a.astype(np.int64) + b
+def _distances(shards: DataFrame, centroids: np.ndarray, width: int) -> DataFrame:
+    """Squared distances of every chunk's vectors to all centroids, a part for each block of columns."""
+    def partial(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        at = key[1].as_py() * width
+        own = centroids[:, at:at + width]
+        data = _unpacked(shard["data"][0].as_py(), own.shape[1])
+        parts = np.stack([((data - c) ** 2).sum(axis=1) for c in own], axis=1)
+        return pa.table({"chunk": shard["chunk"], "data": pa.array([_packed(parts)], pa.binary())})
 
+    return shards.groupBy("chunk", "block").applyInArrow(partial, "chunk long, data binary")
 
-def _distances(shards: RDD, centroids: np.ndarray, width: int, n_blocks: int, parts: int) -> RDD:
-    """Squared distances of every chunk's vectors (rows) to all centroids (columns)."""
-    slices = [centroids[:, i:i + width] for i in range(0, centroids.shape[1], width)]
 
-    def partial(item: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-        chunk, block = divmod(item[0], n_blocks)
-        data = item[1].astype(np.int64)
-        return chunk, _narrow(np.stack([((data - c) ** 2).sum(axis=1) for c in slices[block]], axis=1))
+def _added(parts: pa.Table, k: int) -> np.ndarray:
+    """Distances of one chunk's vectors (rows) to all centroids (columns)."""
+    return sum(_unpacked(part.as_py(), k) for part in parts["data"])
 
-    return shards.map(partial).reduceByKey(_add, parts)
 
+def _sums(shards: DataFrame, centroids: np.ndarray, width: int) -> DataFrame:
+    """Sums of each column over the vectors nearest to each centroid: cluster, column and total. A
+    further column counts the vectors."""
+    k, dimensions = centroids.shape
+    n_blocks = -(-dimensions // width)
 
-def _moved(shards: RDD, nearest: RDD, centroids: np.ndarray, width: int, n_blocks: int) -> np.ndarray:
-    """Centroids at the rounded-down mean of their vectors; those without vectors stay."""
-    k = len(centroids)
+    def nearest(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        cluster = _packed(_added(parts, k).argmin(axis=1))
+        return pa.table({"chunk": pa.array([key[0].as_py()] * n_blocks, pa.int64()),
+                         "block": pa.array(range(n_blocks), pa.int32()),
+                         "cluster": pa.array([cluster] * n_blocks, pa.binary())})
 
-    def sums(item: tuple[int, tuple[np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray]:
-        key, (data, cluster) = item
-        total = np.zeros((k, data.shape[1] + 1), np.int64)  # the last column counts vectors
+    def sums(key: tuple[pa.Scalar, ...], shard: pa.Table, assigned: pa.Table) -> pa.Table:
+        at = key[1].as_py() * width
+        data = _unpacked(shard["data"][0].as_py(), min(width, dimensions - at))
+        cluster = _unpacked(assigned["cluster"][0].as_py(), 1)[:, 0]
         order = np.argsort(cluster, kind="stable")
-        starts = np.flatnonzero(np.diff(cluster[order].astype(np.int64), prepend=-1))
-        counted = np.column_stack([data, np.ones(len(data), np.int64)]).astype(np.int64)
-        total[cluster[order[starts]]] = np.add.reduceat(counted[order], starts)
-        return key % n_blocks, total
+        starts = np.flatnonzero(np.diff(cluster[order], prepend=-1))
+        found = cluster[order[starts]]
+        total = np.add.reduceat(data[order], starts)
+        column = np.arange(at, at + data.shape[1])
+        if at == 0:  # one block also counts the vectors, as a further column
+            total = np.column_stack([total, np.diff(starts, append=len(order))])
+            column = np.append(column, dimensions)
+        return pa.table({"cluster": pa.array(np.repeat(found, len(column)), pa.int32()),
+                         "column": pa.array(np.tile(column, len(found)), pa.int32()),
+                         "total": pa.array(total.ravel(), pa.int64())})
 
-    to_blocks = nearest.flatMap(lambda item: [(item[0] * n_blocks + b, item[1]) for b in range(n_blocks)])
     # The blocks stay where they are: only the numbers of the nearest centroids travel.
-    totals = shards.join(to_blocks, shards.getNumPartitions()).map(sums).reduceByKey(_add, n_blocks).collectAsMap()
+    to_blocks = _distances(shards, centroids, width).groupBy("chunk").applyInArrow(
+        nearest, "chunk long, block int, cluster binary")
+    return (shards.groupBy("chunk", "block").cogroup(to_blocks.groupBy("chunk", "block"))
+            .applyInArrow(sums, "cluster int, column int, total long")
+            .groupBy("cluster", "column").agg(F.sum("total").alias("total")))
+
+
+def _moved(shards: DataFrame, centroids: np.ndarray, width: int) -> np.ndarray:
+    """Centroids at the rounded-down mean of their nearest vectors; those without vectors stay."""
+    k, dimensions = centroids.shape
+    table = np.zeros((k, dimensions + 1), np.int64)
+    for cluster, column, total in _sums(shards, centroids, width).collect():
+        table[cluster, column] = total
+    filled = table[:, -1] > 0
     moved = centroids.copy()
-    for block, total in totals.items():
-        filled = total[:, -1] > 0
-        moved[filled, block * width:(block + 1) * width] = total[filled, :-1] // total[filled, -1:]
+    moved[filled] = table[filled, :-1] // table[filled, -1:]
     return moved
 
 
@@ -119,41 +150,29 @@ def cluster_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     if not len(first):
         return spark.createDataFrame([], "vec_id long, cluster int, distance long"), centroids
 
-    n_blocks = -(-dimensions // width)
     rows = max(1, min(4096, (1 << 22) // len(first)))  # bounds a chunk's table of distances
     blocks = stored(_column_blocks(usable, scale, width, dimensions, rows), "column-blocks")
-    n_chunks, size = blocks.where(F.col("block") != _IDS).agg(
-        F.count_distinct("chunk"), F.sum(F.length("data"))).first()
-    parts = min(n_chunks, max(spark.sparkContext.defaultParallelism, size // (64 << 20)))
-
-    def shard(row) -> tuple[int, np.ndarray]:
-        columns = min(width, dimensions - row.block * width)
-        return row.chunk * n_blocks + row.block, _narrow(np.frombuffer(row.data, np.int32).reshape(-1, columns))
-
-    # A multiple of the number of blocks, so that a task holds parts of one block only.
-    shards = (blocks.where(F.col("block") != _IDS).rdd.map(shard).partitionBy(parts * n_blocks)
+    columns = blocks.where(F.col("block") != _IDS)
+    n_shards, size = columns.agg(F.count("*"), F.sum(F.length("data"))).first()
+    parts = min(n_shards, max(spark.sparkContext.defaultParallelism, size // (32 << 20)))
+    shards = (columns.repartition(parts, "chunk", "block").sortWithinPartitions("chunk", "block")
               .persist(StorageLevel.DISK_ONLY))
+    shards.count()  # only once they are kept do later plans know how they lie and leave them in place
     for _ in range(rounds):
-        nearest = _distances(shards, centroids, width, n_blocks, parts).mapValues(
-            lambda d: _narrow(d.argmin(axis=1)))
-        before, centroids = centroids, _moved(shards, nearest, centroids, width, n_blocks)
+        before, centroids = centroids, _moved(shards, centroids, width)
         if np.array_equal(before, centroids):
             break  # further rounds would change nothing
-    assigned = _distances(shards, centroids, width, n_blocks, parts).map(
-        lambda item: (item[0], item[1].argmin(axis=1).astype("<i4").tobytes(),
-                      item[1].min(axis=1).astype("<i8").tobytes()))
-    per_chunk = spark.createDataFrame(assigned, "chunk long, cluster binary, distance binary", verifySchema=False)
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, cluster, distance in zip(*(batch[c].to_pylist() for c in ("data", "cluster", "distance"))):
-                ids = np.frombuffer(ids, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, mask=ids == _NO_ID), pa.array(np.frombuffer(cluster, "<i4")),
-                     pa.array(np.frombuffer(distance, "<i8"))], names=["vec_id", "cluster", "distance"])
 
-    result = stored(blocks.where(F.col("block") == _IDS).join(per_chunk, "chunk").mapInArrow(
-        spread, "vec_id long, cluster int, distance long"), "clusters")
+    def assign(ids: pa.Table, parts: pa.Table) -> pa.Table:
+        vec_id = np.frombuffer(ids["data"][0].as_py(), np.int64)
+        distances = _added(parts, len(first))
+        return pa.table({"vec_id": pa.array(vec_id, mask=vec_id == _NO_ID),
+                         "cluster": pa.array(distances.argmin(axis=1), pa.int32()),
+                         "distance": pa.array(distances.min(axis=1), pa.int64())})
+
+    result = stored(blocks.where(F.col("block") == _IDS).groupBy("chunk")
+                    .cogroup(_distances(shards, centroids, width).groupBy("chunk"))
+                    .applyInArrow(assign, "vec_id long, cluster int, distance long"), "clusters")
     shards.unpersist()
     return result, centroids
 

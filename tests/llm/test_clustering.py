@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 
 from railtally.llm import clustering
@@ -52,3 +53,18 @@ def test_few_and_no_vectors(spark):
     assert sorted(r.distance for r in found.collect()) == [0, 0] and len(centroids) == 2
     found, centroids = clustering.cluster_vectors(spark.createDataFrame([], kind), dimensions=2)
     assert clustering.describe_clusters(found, centroids).count() == 0
+
+
+def test_a_round_leaves_the_column_blocks_in_place(spark):
+    rows = [(chunk, block, bytearray(clustering._packed(np.array([[chunk, block], [9, 9]]))))
+            for chunk in range(3) for block in range(2)]
+    shards = (spark.createDataFrame(rows, "chunk long, block int, data binary")
+              .repartition(5, "chunk", "block").sortWithinPartitions("chunk", "block").persist())
+    assert shards.count() == 6
+    sums = clustering._sums(shards, np.array([[0, 0, 0, 0], [9, 9, 9, 9]]), 2)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    # Distances go to their chunk, nearest centroids to the blocks, and sums to their column.
+    assert plan.count("ENSURE_REQUIREMENTS") == 3
+    assert {(r.cluster, r.column): r.total for r in sums.collect()} == {
+        (0, 0): 3, (0, 1): 0, (0, 2): 3, (0, 3): 3, (0, 4): 3, (1, 0): 27, (1, 1): 27, (1, 2): 27, (1, 3): 27, (1, 4): 3}
+    shards.unpersist()
